@@ -34,9 +34,12 @@ def null_tokens_to_null(df: DataFrame, tokens=NULL_TOKENS, columns: list[str] |
                        if c in cols else F.col(c) for c in df.columns])
 
 
-def project_articles(landed: DataFrame) -> DataFrame:
-    """Fold merged batch rows into article records (repeats kept, nothing trimmed)."""
-    return landed.select(
+def project_articles(landed: DataFrame, extra=()) -> DataFrame:
+    """Fold merged batch rows into article records (repeats kept, nothing trimmed).
+
+    ``extra`` columns of the input are passed through unchanged.
+    """
+    return landed.select(*extra,
         "file_name", "row_in_file", "source_type", "source", "title",
         F.coalesce("link", "url").alias("url"),
         F.coalesce("summary", "description", "selftext", "text").alias("summary"),

@@ -128,3 +128,13 @@ def _importable_by_workers() -> bool:
     root = os.path.dirname(os.path.dirname(os.path.abspath(spec.origin)))
     paths = os.environ.get("PYTHONPATH", "").split(os.pathsep)
     return any(os.path.abspath(p) == root for p in paths if p)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and return it.
+
+    Used where one intermediate feeds several actions, or where a long plan
+    should not be re-optimized; the data survives executor loss.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
