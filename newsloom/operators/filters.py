@@ -83,7 +83,7 @@ def query_term_filter(posts: DataFrame, terms: DataFrame, langs=("en", "fr")) ->
     text = F.lower(F.coalesce(F.col("text"), F.lit("")))
     small = terms.select("term_id", "term").limit(MAX_INLINE_TERMS + 1).collect()
     if len(small) <= MAX_INLINE_TERMS:
-        hits = [F.when(F.regexp(text, F.lit(term_match_pattern(r["term"]))), F.lit(r["term_id"]))
+        hits = [F.when(F.regexp(text, F.lit(term_match_pattern(r["term"]))), F.lit(r["term_id"]).cast("long"))
                 for r in small]
         if not hits:
             return p.withColumn("term_id", F.lit(None).cast("long")).limit(0)

@@ -23,10 +23,9 @@ def source_share(df: DataFrame, types=KNOWN_SOURCE_TYPES) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("n"))
     known = spark.createDataFrame([(t,) for t in types], "source_type string")
     grid = known.join(counts, "source_type", "full_outer").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
-    total = grid.agg(F.sum("n").alias("total"))
-    out = grid.crossJoin(total).select(
-        "source_type", "n",
-        F.coalesce(F.try_divide(F.col("n") * 100.0, F.col("total")), F.lit(0.0)).alias("pct"))
+    total = grid.agg(F.sum("n").alias("total")).scalar()
+    out = grid.select("source_type", "n",
+                      F.coalesce(F.try_divide(F.col("n") * 100.0, total), F.lit(0.0)).alias("pct"))
     return out.orderBy(F.desc("n"), "source_type")
 
 

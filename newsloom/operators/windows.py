@@ -42,7 +42,8 @@ def latest_batch_per_source(landed: DataFrame, day) -> DataFrame:
     batches = stamped.groupBy("source_type", "file_name").agg(F.max("_stamp").alias("_stamp"))
     latest = batches.groupBy("source_type").agg(F.max(F.struct("_stamp", "file_name")).alias("w")) \
                     .select("source_type", F.col("w.file_name").alias("file_name"))
-    return stamped.drop("_stamp").join(maybe_broadcast(latest), ["source_type", "file_name"], "left_semi")
+    return stamped.drop("_stamp").join(maybe_broadcast(latest), ["source_type", "file_name"], "left_semi") \
+                  .select(*landed.columns)
 
 
 def latest_batch_day(landed: DataFrame):

@@ -16,6 +16,7 @@ from newsloom.functions.fingerprint import content_hash, title_link_hash
 from newsloom.functions.keywords import with_news_type
 from newsloom.functions.timestamps import parse_timestamp
 from newsloom.operators import cleaning, reports, windows
+from newsloom.operators.layout import columns_first
 from newsloom.operators.articles import (NULL_TOKENS, landed_data_key, null_tokens_to_null,
                                          project_articles as fold_articles, with_fingerprint)
 from newsloom.operators.dedup import distinct_rows as distinct, first_wins, mark_seen, priority_rank, unseen
@@ -154,7 +155,8 @@ def drop_empty_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged batch rows with exact duplicates (all data columns) removed."""
-    return distinct(tables.landed_items(spark, tables_dir), LANDED_DATA_COLUMNS)
+    return columns_first(distinct(tables.landed_items(spark, tables_dir), LANDED_DATA_COLUMNS),
+                         ["source_type", "title", "link", "url", "retrieved_date"])
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,7 +206,7 @@ def prepare_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "corpus")
     profile.write.mode("overwrite").parquet(out + "/null_profile")
     corpus.write.mode("overwrite").parquet(out + "/corpus")
-    return spark.read.parquet(out + "/corpus")
+    return columns_first(spark.read.parquet(out + "/corpus"), ["source_type", "title", "summary", "text"])
 
 
 def source_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,7 +231,8 @@ def latest_batch_per_source(spark: SparkSession, tables_dir: str, day=None) -> D
     """
     landed = tables.landed_items(spark, tables_dir)
     day = day or windows.latest_batch_day(landed)
-    return windows.latest_batch_per_source(landed, day)
+    return columns_first(windows.latest_batch_per_source(landed, day),
+                         ["file_name", "row_in_file", "source_type", "title"])
 
 
 def article_table(landed: DataFrame, ledger: DataFrame) -> DataFrame:

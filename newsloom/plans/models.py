@@ -37,13 +37,33 @@ def with_features_text(df: DataFrame, title="title", body="description") -> Data
 
 
 def training_rows(landed: DataFrame) -> DataFrame:
-    """Labelled API rows with ``label`` (index into CATEGORIES) and ``is_train``."""
+    """Labelled API rows (``category`` in CATEGORIES) with ``is_train``."""
     rows = landed.where((F.col("source_type") == "newsapi") & F.col("category").isin(*CATEGORIES))
     digit = F.substring(title_link_hash("title", "url"), 32, 1)
-    rows = rows.withColumn("label", (F.array_position(F.array(*[F.lit(c) for c in CATEGORIES]),
-                                                      F.col("category")) - 1).cast("double")) \
-               .withColumn("is_train", digit.isin(*list(TRAIN_DIGITS)))
-    return with_features_text(rows)
+    return with_features_text(rows.withColumn("is_train", digit.isin(*list(TRAIN_DIGITS))))
+
+
+def trained_classes(rows: DataFrame) -> list[str]:
+    """Categories that occur among the training rows, in CATEGORIES order.
+
+    Label indexes run over these only, so a one-vs-rest model never meets a
+    class without positive examples.  At most ``len(CATEGORIES)`` values.
+    """
+    present = {r["category"] for r in rows.where("is_train").select("category").distinct().collect()}
+    return [c for c in CATEGORIES if c in present]
+
+
+def with_label(rows: DataFrame, classes: list[str]) -> DataFrame:
+    """``label``: index of ``category`` among ``classes`` (-1 when absent)."""
+    return rows.withColumn("label", (F.array_position(F.array(*[F.lit(c) for c in classes]),
+                                                      F.col("category")) - 1).cast("double"))
+
+
+def labelled_rows(landed: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Training and test rows with ``label`` and ``is_train``, and the trained classes."""
+    rows = training_rows(landed)
+    classes = trained_classes(rows)
+    return with_label(rows, classes), classes
 
 
 def feature_stages(vocab_size: int = 5000, min_df: float = 2.0):
@@ -67,19 +87,18 @@ def train(rows: DataFrame, kind: str, seed: int = 42) -> PipelineModel:
     return Pipeline(stages=feature_stages() + [estimator(kind, seed)]).fit(rows.where("is_train"))
 
 
-def predicted_label(col="prediction"):
-    return F.element_at(F.array(*[F.lit(c) for c in CATEGORIES]), F.col(col).cast("int") + 1)
+def predicted_label(classes: list[str], col="prediction"):
+    return F.element_at(F.array(*[F.lit(c) for c in classes]), F.col(col).cast("int") + 1)
 
 
 def evaluation(pred: DataFrame, label: str = "label_name", prediction: str = "predicted") -> DataFrame:
     """Accuracy, majority-class share and per-class precision, recall and F1."""
     report = per_class_report(pred, label, prediction)
-    totals = pred.agg(F.count(F.lit(1)).alias("rows"),
-                      F.count_if(F.col(label) == F.col(prediction)).alias("correct"))
-    majority = pred.groupBy(label).count().agg(F.max("count").alias("majority"))
-    overall = totals.join(majority, how="left").select(
-        (F.col("correct") / F.col("rows")).alias("accuracy"), (F.col("majority") / F.col("rows")).alias("majority_share"))
-    return report.join(overall, how="left") if report.limit(1).count() else report
+    rows = pred.agg(F.count(F.lit(1))).scalar()
+    correct = pred.agg(F.count_if(F.col(label) == F.col(prediction))).scalar()
+    majority = pred.groupBy(label).count().agg(F.max("count")).scalar()
+    return report.withColumn("accuracy", F.try_divide(correct.cast("double"), rows)) \
+                 .withColumn("majority_share", F.try_divide(majority.cast("double"), rows))
 
 
 def per_class_report(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -107,13 +126,13 @@ def confusion_counts(df: DataFrame, label: str = "label", prediction: str = "pre
 
 
 def _fit_and_save(spark, tables_dir, kind, seed=42):
-    rows = training_rows(tables.landed_items(spark, tables_dir))
+    rows, classes = labelled_rows(tables.landed_items(spark, tables_dir))
     model = train(rows, kind, seed)
     out = work_dir(spark, f"model-{kind}")
     model.write().overwrite().save(os.path.join(out, "model"))
     test = model.transform(rows.where(~F.col("is_train"))) \
-                .withColumn("predicted", predicted_label()).withColumn("label_name", F.col("category"))
-    return model, rows, test, out
+                .withColumn("predicted", predicted_label(classes)).withColumn("label_name", F.col("category"))
+    return model, classes, test, out
 
 
 def _test_predictions(spark, tables_dir, kind, seed=42) -> DataFrame:
@@ -142,10 +161,10 @@ def category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Held-out accuracy and per-class F1 are written next to the saved model.
     """
-    model, rows, test, out = _fit_and_save(spark, tables_dir, "logistic")
+    model, classes, test, out = _fit_and_save(spark, tables_dir, "logistic")
     evaluation(test).write.mode("overwrite").parquet(os.path.join(out, "evaluation"))
     landed = with_features_text(tables.landed_items(spark, tables_dir).where(F.col("title").isNotNull()))
-    pred = model.transform(landed).withColumn("prediction", predicted_label())
+    pred = model.transform(landed).withColumn("prediction", predicted_label(classes))
     return pred.select(*ROW_ID, "prediction").dropDuplicates(ROW_ID)
 
 

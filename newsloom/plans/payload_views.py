@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.operators.layout import columns_first
 from newsloom.functions.markup import strip_markup
 from newsloom.operators.articles import payload_articles
 from newsloom.operators.filters import link_blocklist_filter as drop_blocked_links, query_term_filter as match_terms, \
@@ -95,7 +96,8 @@ def source_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five parsed sources unioned by column name."""
-    return P.union_sources(_payloads(spark, tables_dir))
+    return columns_first(P.union_sources(_payloads(spark, tables_dir)),
+                         ["source_type", "payload_id", "item_pos", "title", "link", "url"])
 
 
 def recency_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

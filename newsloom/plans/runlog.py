@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.operators import runs as R
+from newsloom.operators.layout import columns_first
 from newsloom.sources import tables
 
 
@@ -20,4 +21,5 @@ def recent_run_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def last_n_runs(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """The last ``n`` runs, oldest first."""
-    return R.last_n_runs(tables.collection_runs(spark, tables_dir), n)
+    return columns_first(R.last_n_runs(tables.collection_runs(spark, tables_dir), n),
+                         ["run_id", "run_at", "new_items", "status"])

@@ -132,15 +132,26 @@ def test_pca_variance_equals_eigenvalues(spark, docs):
 
 @pytest.mark.parametrize("kind", ["logistic", "forest", "svm"])
 def test_classifier_beats_majority(spark, kind):
-    rows = models.training_rows(tables.landed_items(spark, FOLDER))
+    # Held-out quality needs a test split of some hundreds of rows; the
+    # smaller folders hold only a few dozen labelled rows after the split.
+    rows, classes = models.labelled_rows(tables.landed_items(spark, sf_dir("0.1")))
     model = models.train(rows, kind)
-    test = model.transform(rows.where(~F.col("is_train"))).withColumn("predicted", models.predicted_label())
+    test = model.transform(rows.where(~F.col("is_train"))).withColumn("predicted", models.predicted_label(classes))
     ev = models.evaluation(test.withColumn("label_name", F.col("category"))).first()
     assert ev["accuracy"] >= ev["majority_share"] + 0.05
 
 
 def test_seeded_forest_is_repeatable(spark):
-    rows = models.training_rows(tables.landed_items(spark, FOLDER))
+    rows, _ = models.labelled_rows(tables.landed_items(spark, FOLDER))
     a = models.train(rows, "forest").transform(rows).select("prediction").collect()
     b = models.train(rows, "forest").transform(rows).select("prediction").collect()
     assert a == b
+
+
+def test_svm_trains_when_a_category_has_no_training_rows(spark):
+    landed = tables.landed_items(spark, FOLDER)
+    rows, classes = models.labelled_rows(landed.where(F.col("category") != "health"))
+    assert "health" not in classes
+    model = models.train(rows, "svm")
+    got = {r[0] for r in model.transform(rows).select(models.predicted_label(classes)).distinct().collect()}
+    assert got <= set(classes)
