@@ -31,7 +31,11 @@ from newsloom.sources import tables
 
 
 def char_grams(col, n: int = 5):
-    """Distinct character ``n``-grams of a string column (empty when shorter than ``n``)."""
+    """Distinct character ``n``-grams of a string column (empty when shorter than ``n``).
+
+    ``col`` should be a plain column: the per-position lambda evaluates it
+    once per gram.
+    """
     s = F.coalesce(col, F.lit(""))
     idx = F.sequence(F.lit(1), F.greatest(F.char_length(s) - n + 1, F.lit(0)))
     grams = F.transform(idx, lambda i: F.substring(s, i, n))
@@ -64,8 +68,13 @@ def similar_groups(docs: DataFrame, threshold: float = 0.8, n: int = 5) -> DataF
     """``docs(content_hash, title)`` -> ``(content_hash, group_id, size)`` for groups of 2 or more."""
     t = Fraction(threshold).limit_denominator(10_000)
     num, den = t.numerator, t.denominator
-    g = docs.select("content_hash", char_grams(TX.clean_text("title"), n).alias("grams"))
+    # The cleaned title is its own column: the gram lambda reads it once per
+    # position, and must not re-run the cleaning regexes each time.
+    g = docs.select("content_hash", TX.clean_text("title").alias("_clean")) \
+            .select("content_hash", char_grams(F.col("_clean"), n).alias("grams"))
     g = g.where(F.size("grams") > 0).withColumn("set_key", F.sha2(F.array_join(F.array_sort("grams"), "\u0001"), 256))
+    # Read twice (gram sets, then documents back to their groups): cut once.
+    g = cut_lineage(g)
     # 1. one node per distinct gram set; its label starts as its smallest document
     sets = g.groupBy("set_key").agg(F.first("grams").alias("grams"), F.min("content_hash").alias("label"),
                                     F.count(F.lit(1)).alias("docs"))

@@ -136,5 +136,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Used where one intermediate feeds several actions, or where a long plan
     should not be re-optimized; the data survives executor loss.
     """
+    from pyspark import StorageLevel
+
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # A reliable checkpoint writes in a second job after the first one
+    # computes the rows; persisting lets that job read them instead of
+    # recomputing the whole plan.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
