@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.fingerprint import content_hash
-from newsloom.functions.timestamps import parse_timestamp
+from newsloom.functions.timestamps import epoch_seconds_to_timestamp, parse_timestamp
 from newsloom.sources import payloads as P
 from newsloom.sources.tables import LANDED_DATA_COLUMNS
 
@@ -77,28 +77,22 @@ PAYLOAD_ARTICLE_COLUMNS = [
 def payload_articles(payloads: DataFrame) -> DataFrame:
     """Items of all five body kinds as article rows with their payload context.
 
-    Re-delivered payloads are not collapsed here: their items are exact
-    copies that tie under any first-wins order, so dedup keeps one of them.
+    Feed, API, forum and social bodies come from one scan of the payloads;
+    scraped pages from a second one limited to pages, whose HTML is parsed in
+    Python.  Re-delivered payloads are not collapsed here: their items are
+    exact copies that tie under any first-wins order, so dedup keeps one.
     """
     none = F.lit(None).cast("string")
-    feeds = P.feed_items(payloads, dedup=False).select(
-        "payload_id", "run_id", "source_type", "source", "fetched_at", "item_pos",
-        "title", F.col("link").alias("url"), "summary", none.alias("category"), none.alias("country"),
-        parse_timestamp("published").alias("published_at"))
-    api = P.api_items(payloads, dedup=False).select(
-        "payload_id", "run_id", "source_type", F.col("outlet").alias("source"), "fetched_at", "item_pos",
-        "title", F.col("article_url").alias("url"), F.col("description").alias("summary"),
-        "category", "country", parse_timestamp("publishedAt").alias("published_at"))
-    forum = P.forum_posts(payloads, dedup=False).select(
-        "payload_id", "run_id", "source_type", F.col("subreddit").alias("source"), "fetched_at", "item_pos",
-        "title", F.col("post_url").alias("url"), F.col("selftext").alias("summary"),
-        none.alias("category"), none.alias("country"), F.col("created_at").alias("published_at"))
-    social = P.social_posts(payloads, dedup=False).select(
-        "payload_id", "run_id", "source_type", "source", "fetched_at", "item_pos",
-        none.alias("title"), none.alias("url"), F.col("text").alias("summary"),
-        none.alias("category"), none.alias("country"), F.col("created_at").alias("published_at"))
+    items = P.structured_items(payloads)
+    structured = items.select(
+        "payload_id", "run_id", "source_type",
+        F.when(F.col("source_type").isin("newsapi", "reddit"), F.col("item_source")).otherwise(F.col("source"))
+         .alias("source"), "fetched_at",
+        "item_pos", "title", F.col("item_url").alias("url"), "summary", "category", "country",
+        F.when(F.col("source_type") == "reddit", epoch_seconds_to_timestamp("epoch"))
+         .otherwise(parse_timestamp("published_raw")).alias("published_at"))
     pages = P.page_headlines_undeduped(payloads).select(
         "payload_id", "run_id", "source_type", "source", "fetched_at", F.col("pos").alias("item_pos"),
         "title", F.col("link").alias("url"), none.alias("summary"),
         none.alias("category"), none.alias("country"), F.lit(None).cast("timestamp").alias("published_at"))
-    return feeds.unionByName(api).unionByName(forum).unionByName(social).unionByName(pages)
+    return structured.unionByName(pages)

@@ -213,6 +213,66 @@ def social_posts(payloads: DataFrame, dedup: bool = True) -> DataFrame:
     return _once(out) if dedup else out
 
 
+# Common shape of an item of any structured body, before its date is parsed.
+_ITEM_FIELDS = ["source", "title", "url", "summary", "category", "country", "published_raw", "epoch"]
+
+
+def _item(source=None, title=None, url=None, summary=None, category=None, country=None,
+          published_raw=None, epoch=None) -> Column:
+    vals = dict(source=source, title=title, url=url, summary=summary, category=category, country=country,
+                published_raw=published_raw)
+    fields = [(v if v is not None else F.lit(None).cast("string")).alias(k) for k, v in vals.items()]
+    fields.append((epoch if epoch is not None else F.lit(None).cast("double")).alias("epoch"))
+    return F.struct(*fields)
+
+
+def structured_items(payloads: DataFrame) -> DataFrame:
+    """Items of feed, API, forum and social bodies from a single scan of the payloads.
+
+    Each row parses its body with its own type's schema (only the matching
+    ``CASE`` branch runs), maps its entries to one common item shape and is
+    exploded once, so the body column is read once however many body kinds
+    there are.  Columns: the payload context, ``item_pos`` and the item
+    fields ``source`` (the outlet of an API article, the subreddit of a
+    listing, else null), ``title``, ``item_url``, ``summary``, ``category``,
+    ``country``, ``published_raw`` and ``epoch`` (forum posts).  The
+    per-kind parsers above give the same items with each kind's own fields.
+    """
+    st = F.col("source_type")
+    parsed = fetched_ok(payloads).where(st.isin("rss", "newsapi", "reddit", "twitter")).select(
+        *PAYLOAD_CONTEXT,
+        F.when(st == "rss", F.from_xml("body", FEED_SCHEMA, XML_OPTIONS)).alias("xf"),
+        F.when(st == "newsapi", F.from_json("body", API_SCHEMA, JSON_OPTIONS)).alias("xa"),
+        F.when(st == "reddit", F.from_json("body", LISTING_SCHEMA, JSON_OPTIONS)).alias("xr"),
+        F.when(st == "twitter", F.from_json("body", TWEETS_SCHEMA, JSON_OPTIONS)).alias("xt"))
+    atom = F.transform(F.col("xf.entry"), lambda e: F.struct(
+        e["title"].alias("title"),
+        F.filter(e["link"], lambda l: l["_rel"].isNull() | (l["_rel"] == "alternate"))[0]["_href"].alias("link"),
+        F.lit(None).cast("string").alias("description"), e["summary"].alias("summary"),
+        F.lit(None).cast("string").alias("content:encoded"), e["content"].alias("content"),
+        e["pubDate"].alias("pubDate"), e["published"].alias("published"), e["updated"].alias("updated"),
+        e["dc:date"].alias("dc:date")))
+    feed = F.transform(F.coalesce(F.col("xf.channel.item"), F.col("xf.item"), atom), lambda e: _item(
+        title=e["title"], url=e["link"],
+        summary=F.coalesce(e["description"], e["summary"], e["content:encoded"], e["content"]),
+        published_raw=F.coalesce(e["pubDate"], e["published"], e["updated"], e["dc:date"])))
+    api = F.transform(F.col("xa.articles"), lambda a: _item(
+        source=F.coalesce(a["source"]["name"], F.lit("Unknown")), title=a["title"], url=a["url"],
+        summary=a["description"], category=F.col("params")["category"], country=F.col("params")["country"],
+        published_raw=a["publishedAt"]))
+    forum = F.transform(F.col("xr.data.children"), lambda c: _item(
+        source=F.col("params")["subreddit"], title=c["data"]["title"], url=c["data"]["url"],
+        summary=c["data"]["selftext"], epoch=c["data"]["created_utc"]))
+    social = F.transform(F.col("xt.data"), lambda t: _item(summary=t["text"], published_raw=t["created_at"]))
+    items = (F.when((st == "rss") & F.col(f"xf.{CORRUPT}").isNull(), feed)
+             .when((st == "newsapi") & F.col(f"xa.{CORRUPT}").isNull() & (F.col("xa.status") == "ok"), api)
+             .when((st == "reddit") & F.col(f"xr.{CORRUPT}").isNull(), forum)
+             .when((st == "twitter") & F.col(f"xt.{CORRUPT}").isNull(), social))
+    out = parsed.select(*PAYLOAD_CONTEXT, F.posexplode(items).alias("item_pos", "i"))
+    return out.select(*PAYLOAD_CONTEXT, F.col("item_pos").cast("int").alias("item_pos"),
+                      *[F.col("i")[f].alias(f"item_{f}" if f in ("source", "url") else f) for f in _ITEM_FIELDS])
+
+
 HEADING_CONTEXT = ["payload_id", "run_id", "source_type", "source", "url", "fetched_at"]
 HEADING_SCHEMA = T.StructType([
     T.StructField("payload_id", T.LongType()),

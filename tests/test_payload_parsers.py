@@ -146,3 +146,35 @@ def test_social_posts_match_json(spark, sf):
                         t.get("lang"), m.get("retweet_count", 0) or 0, m.get("like_count", 0) or 0, original))
     got = payload_views.social_posts(spark, folder)
     assert rows(got.toPandas()) == rows(pd.DataFrame(exp, columns=got.columns))
+
+
+def test_single_scan_items_equal_per_kind_parsers(spark):
+    from pyspark.sql import functions as F
+
+    from newsloom.functions.timestamps import parse_timestamp
+    from newsloom.operators.articles import payload_articles
+    from newsloom.sources import payloads as P
+
+    for sf in ["0.01", "odd"]:
+        p = tables.payloads(spark, sf_dir(sf))
+        none = F.lit(None).cast("string")
+        cols = ["payload_id", "run_id", "source_type", "source", "fetched_at", "item_pos", "title", "url",
+                "summary", "category", "country", "published_at"]
+        feeds = P.feed_items(p, dedup=False).select(
+            *cols[:6], "title", F.col("link").alias("url"), "summary", none.alias("category"),
+            none.alias("country"), parse_timestamp("published").alias("published_at"))
+        api = P.api_items(p, dedup=False).select(
+            *cols[:3], F.col("outlet").alias("source"), "fetched_at", "item_pos", "title",
+            F.col("article_url").alias("url"), F.col("description").alias("summary"), "category", "country",
+            parse_timestamp("publishedAt").alias("published_at"))
+        forum = P.forum_posts(p, dedup=False).select(
+            *cols[:3], F.col("subreddit").alias("source"), "fetched_at", "item_pos", "title",
+            F.col("post_url").alias("url"), F.col("selftext").alias("summary"), none.alias("category"),
+            none.alias("country"), F.col("created_at").alias("published_at"))
+        social = P.social_posts(p, dedup=False).select(
+            *cols[:6], none.alias("title"), none.alias("url"), F.col("text").alias("summary"),
+            none.alias("category"), none.alias("country"), F.col("created_at").alias("published_at"))
+        per_kind = feeds.unionByName(api).unionByName(forum).unionByName(social)
+        single = payload_articles(p).where(F.col("source_type") != "scraping").select(*cols)
+        assert per_kind.exceptAll(single).count() == 0
+        assert single.exceptAll(per_kind).count() == 0
