@@ -69,27 +69,68 @@ def term_match_pattern(term: str) -> str:
 
 # Largest term list compiled into one expression; longer lists are joined.
 MAX_INLINE_TERMS = 2_000
+LETTER_RUN = r"[\p{L}\p{M}]+"
 
 
-def query_term_filter(posts: DataFrame, terms: DataFrame, langs=("en", "fr")) -> DataFrame:
+def query_term_filter(posts: DataFrame, terms: DataFrame, langs=("en", "fr"),
+                      max_inline: int = MAX_INLINE_TERMS) -> DataFrame:
     """One row per (term, original post in ``langs``) whose text holds the term as whole words.
 
     Matching is case-insensitive and bounded by non-letters or the ends of
-    the text.  A small term list (checked against ``MAX_INLINE_TERMS``) is
-    compiled into one per-post expression, so posts never shuffle; a longer
-    list is broadcast-joined with a cheap substring pre-test.
+    the text.  A term list of at most ``max_inline`` terms (checked) is
+    compiled into one per-post expression, so posts never shuffle.  A longer
+    list is matched by an equi-join: each post offers its word n-grams (up to
+    the longest term's word count), each term its own words, and every
+    candidate pair is then checked with the exact whole-word pattern.
     """
     p = posts.where(F.col("is_original") & F.col("lang").isin(*langs))
     text = F.lower(F.coalesce(F.col("text"), F.lit("")))
-    small = terms.select("term_id", "term").limit(MAX_INLINE_TERMS + 1).collect()
-    if len(small) <= MAX_INLINE_TERMS:
-        hits = [F.when(F.regexp(text, F.lit(term_match_pattern(r["term"]))), F.lit(r["term_id"]).cast("long"))
-                for r in small]
-        if not hits:
-            return p.withColumn("term_id", F.lit(None).cast("long")).limit(0)
-        matched = F.filter(F.array(*hits), lambda x: x.isNotNull())
-        return p.withColumn("term_id", F.explode(matched))
-    t = terms.select("term_id", F.lower("term").alias("_term"))
-    pattern = F.concat(F.lit(r"(?<![\p{L}\p{M}])\Q"), F.col("_term"), F.lit(r"\E(?![\p{L}\p{M}])"))
-    joined = p.join(maybe_broadcast(t), F.instr(text, F.col("_term")) > 0, "inner")
-    return joined.where(F.regexp(text, pattern)).drop("_term")
+    small = terms.select("term_id", "term").limit(max_inline + 1).collect()
+    if len(small) <= max_inline:
+        return _match_inline(p, small, text)
+    return _match_by_word_grams(p, terms, text, max_inline)
+
+
+def _match_inline(p: DataFrame, terms: list, text) -> DataFrame:
+    hits = [F.when(F.regexp(text, F.lit(term_match_pattern(r["term"]))), F.lit(r["term_id"]).cast("long"))
+            for r in terms]
+    if not hits:
+        return p.withColumn("term_id", F.lit(None).cast("long")).limit(0)
+    matched = F.filter(F.array(*hits), lambda x: x.isNotNull())
+    return p.withColumn("term_id", F.explode(matched))
+
+
+def _word_grams(words: str, max_n: int):
+    """Distinct space-joined runs of 1 to ``max_n`` consecutive words of an array column."""
+    def run_of(n):
+        return lambda i: F.array_join(F.slice(words, i, n), " ")
+
+    per_n = [F.when(F.size(words) >= n, F.transform(F.sequence(F.lit(1), F.size(words) - n + 1), run_of(n)))
+             .otherwise(F.array().cast("array<string>")) for n in range(1, max_n + 1)]
+    return F.array_distinct(F.flatten(F.array(*per_n)))
+
+
+def _match_by_word_grams(p: DataFrame, terms: DataFrame, text, max_inline: int) -> DataFrame:
+    t = terms.select("term_id", "term", F.lower("term").alias("_term")) \
+             .withColumn("_words", F.regexp_extract_all("_term", F.lit(LETTER_RUN), F.lit(0)))
+    # A whole-word match of a term lines its words up with consecutive words
+    # of the text, so the words are a complete candidate key.
+    keyed = t.where(F.size("_words") > 0).select("term_id", "_term", F.array_join("_words", " ").alias("_gram"))
+    max_n = keyed.agg(F.max(F.size(F.split("_gram", " ")))).first()[0] or 0
+    out = None
+    if max_n:
+        posts = p.withColumn("_text", text).withColumn("_pw", F.regexp_extract_all("_text", F.lit(LETTER_RUN),
+                                                                                    F.lit(0)))
+        offered = posts.withColumn("_gram", F.explode(_word_grams("_pw", max_n))).drop("_pw")
+        pattern = F.concat(F.lit(r"(?<![\p{L}\p{M}])\Q"), F.col("_term"), F.lit(r"\E(?![\p{L}\p{M}])"))
+        out = offered.join(maybe_broadcast(keyed), "_gram").where(F.regexp("_text", pattern)) \
+                     .drop("_gram", "_text", "_term")
+    # Terms without any letter cannot be keyed by words; they are few and
+    # matched by expression (checked against ``max_inline``).
+    letterless = t.where(F.size("_words") == 0).select("term_id", "term").limit(max_inline + 1).collect()
+    if len(letterless) > max_inline:
+        raise ValueError(f"more than {max_inline} search terms without letters")
+    if letterless or out is None:
+        inline = _match_inline(p, letterless, text)
+        out = inline if out is None else out.unionByName(inline)
+    return out

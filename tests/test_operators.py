@@ -135,3 +135,34 @@ def test_query_terms_whole_words(spark):
                                   "term_id long, term string, lang string")
     got = sorted((r["term_id"], r["item_pos"]) for r in query_term_filter(posts, terms).collect())
     assert got == [(1, 0), (1, 1), (9, 5)]
+
+
+def test_term_join_equals_inline_terms(spark):
+    from newsloom.sources import tables
+    from tests.conftest import sf_dir
+
+    for sf in ["0.01", "odd"]:
+        posts = P.social_posts(tables.payloads(spark, sf_dir(sf)))
+        terms = tables.search_terms(spark, sf_dir(sf))
+        cols = ["term_id", "payload_id", "item_pos"]
+        inline = query_term_filter(posts, terms).select(*cols)
+        joined = query_term_filter(posts, terms, max_inline=1).select(*cols)
+        assert inline.count() > 0
+        assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
+
+
+def test_term_join_handles_letterless_and_multiword_terms(spark):
+    # Made-up posts and terms for the test.
+    posts = spark.createDataFrame([
+        (1, 0, "New York votes in 2025, NEW-YORK too", True, "en"),
+        (1, 1, "newyork is one word", True, "en"),
+        (2, 0, "Élection présidentielle: résultats 2025", True, "fr"),
+        (2, 1, "retweet of new york", False, "en"),
+        (3, 0, None, True, "en"),
+    ], "payload_id long, item_pos int, text string, is_original boolean, lang string")
+    terms = spark.createDataFrame([(1, "new york"), (2, "2025"), (3, "ÉLECTION"), (4, "york votes in")],
+                                  "term_id long, term string")
+    cols = ["term_id", "payload_id", "item_pos"]
+    inline = sorted(tuple(r) for r in query_term_filter(posts, terms).select(*cols).collect())
+    joined = sorted(tuple(r) for r in query_term_filter(posts, terms, max_inline=1).select(*cols).collect())
+    assert inline == joined == [(1, 1, 0), (2, 1, 0), (2, 2, 0), (3, 2, 0), (4, 1, 0)]
