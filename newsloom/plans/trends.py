@@ -19,6 +19,7 @@ from newsloom.functions.keywords import TOPIC_LABELS, with_news_type
 from newsloom.functions.timestamps import parse_timestamp
 from newsloom.operators.articles import null_tokens_to_null, project_articles, with_fingerprint
 from newsloom.operators.dedup import first_wins
+from newsloom.session import cut_lineage
 from newsloom.sources import tables
 
 EMERGING, DECLINING, STABLE = "emerging", "declining", "stable"
@@ -33,13 +34,22 @@ def dated_topics(arts: DataFrame) -> DataFrame:
     return labelled.select("content_hash", "topic", F.to_date(when).alias("day")).where(F.col("day").isNotNull())
 
 
+def daily_counts(articles: DataFrame) -> DataFrame:
+    """Articles per (topic, day) that occurs."""
+    return articles.groupBy("topic", "day").agg(F.count(F.lit(1)).alias("n"))
+
+
 def daily_series(articles: DataFrame, topics=TOPIC_LABELS) -> DataFrame:
     """Count and share per topic and day over the full calendar of the data.
 
     ``share`` is the topic's articles over all articles that day (0 when the
     day has none).
     """
-    counts = articles.groupBy("topic", "day").agg(F.count(F.lit(1)).alias("n"))
+    return series_from_counts(daily_counts(articles), topics)
+
+
+def series_from_counts(counts: DataFrame, topics=TOPIC_LABELS) -> DataFrame:
+    """:func:`daily_series` from counts per (topic, day)."""
     totals = counts.groupBy("day").agg(F.sum("n").alias("_total"))
     days = counts.agg(F.min("day").alias("lo"), F.max("day").alias("hi")) \
                  .where(F.col("lo").isNotNull()) \
@@ -90,10 +100,13 @@ def trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     landed = null_tokens_to_null(tables.landed_items(spark, tables_dir))
     arts = project_articles(landed).withColumn("content_hash", title_link_hash("title", "url"))
-    dated = dated_topics(arts)
-    observed = [r["topic"] for r in dated.select("topic").distinct().collect()]
+    # Counts per (topic, day) are a few rows per day: materialize them once,
+    # read the topics that occur from them, and build the series.
+    counts = cut_lineage(daily_counts(dated_topics(arts)))
+    observed = [r["topic"] for r in counts.select("topic").distinct().collect()]
     topics = list(dict.fromkeys(TOPIC_LABELS + sorted(t for t in observed if t is not None)))
-    return with_direction(daily_series(dated, topics)).select("topic", "day", "n", "share", "growth", "direction")
+    return with_direction(series_from_counts(counts, topics)).select("topic", "day", "n", "share", "growth",
+                                                                      "direction")
 
 
 def top_topics_in(articles: DataFrame, k: int = 5, start: dt.datetime | None = None,
@@ -105,11 +118,12 @@ def top_topics_in(articles: DataFrame, k: int = 5, start: dt.datetime | None = N
     if end is not None:
         a = a.where(F.col("ts") < F.lit(end))
     counts = a.groupBy("topic").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("t")).first()["t"] or 0
+    total = counts.agg(F.sum("n")).scalar()
+    # One row per topic: a global order over a handful of rows.
     ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), "topic")))
     return ranked.where(F.col("rank") <= k).select(
         F.col("rank").cast("int").alias("rank"), "topic", "n",
-        (F.col("n") / F.lit(float(total)) if total else F.lit(0.0)).alias("share"))
+        F.coalesce(F.try_divide(F.col("n").cast("double"), total), F.lit(0.0)).alias("share"))
 
 
 def top_topics(spark: SparkSession, tables_dir: str, k: int = 5, start=None, end=None) -> DataFrame:
