@@ -70,20 +70,25 @@ def _list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
                   if s.isFile() and s.getPath().getName().endswith(suffix))
 
 
-def read_csv_batches(spark: SparkSession, folder: str, tokens=NULL_TOKENS) -> DataFrame:
+def read_csv_batches(spark: SparkSession, folder: str, tokens=NULL_TOKENS, header_threads: int = 32) -> DataFrame:
     """All CSV batch files of ``folder``, columns aligned by name.
 
     A folder read maps columns by position, which silently swaps values
-    when headers differ.  Files are therefore grouped by their header line
-    (one short read per file), each group is read with its own header, and
-    the groups are unioned by name.  Quoted newlines stay inside values;
+    when headers differ.  Files are therefore grouped by their header line,
+    each group is read with its own header, and the groups are unioned by
+    name.  Header lines are read like a file listing: one short read per
+    file, ``header_threads`` at a time.  Quoted newlines stay inside values;
     missing-value tokens become null and count columns are read as longs.
     """
     import csv
+    from concurrent.futures import ThreadPoolExecutor
 
+    files = _list_files(spark, folder, ".csv")
+    with ThreadPoolExecutor(max_workers=max(1, min(header_threads, len(files)))) as pool:
+        firsts = list(pool.map(lambda f: _first_line(spark, f), files))
     groups: dict[tuple, list[str]] = {}
-    for f in _list_files(spark, folder, ".csv"):
-        header = tuple(next(csv.reader([_first_line(spark, f)]), []))
+    for f, line in zip(files, firsts):
+        header = tuple(next(csv.reader([line]), []))
         groups.setdefault(header, []).append(f)
     parts = []
     for header, files in groups.items():
