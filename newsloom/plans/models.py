@@ -77,7 +77,9 @@ def estimator(kind: str, seed: int = 42):
     if kind == "forest":
         return RandomForestClassifier(numTrees=100, maxDepth=12, seed=seed, featureSubsetStrategy="sqrt")
     if kind == "svm":
-        return OneVsRest(classifier=LinearSVC(maxIter=100, regParam=0.01), parallelism=4)
+        # A tolerance of 1e-4 reaches the same held-out accuracy as 1e-6 in
+        # about half the iterations (each one is a pass over the rows).
+        return OneVsRest(classifier=LinearSVC(maxIter=100, regParam=0.01, tol=1e-4), parallelism=4)
     if kind == "boosted":
         return OneVsRest(classifier=GBTClassifier(maxIter=30, maxDepth=5, seed=seed), parallelism=4)
     raise ValueError(f"unknown model kind {kind}")
