@@ -69,3 +69,25 @@ def freshness_profile(df: DataFrame, raw_col: str = "published_raw", as_of: dt.d
 
     return agg.select("parsed", "oldest", "newest", hours("oldest").alias("oldest_age_h"),
                       hours("newest").alias("newest_age_h"), "fresh")
+
+
+def link_variant_groups(items: DataFrame, link: str = "url") -> DataFrame:
+    """Canonical links that stand for more than one fingerprint.
+
+    ``items`` carry ``content_hash`` and a link.  Per canonical link: how
+    many distinct links, fingerprints and item rows it covers, for canonical
+    links reached by two or more links that split a story over two or more
+    fingerprints.  Distinct
+    (canonical, link, fingerprint) triples are formed first, so a link that
+    recurs in every run is reduced before the final grouping.
+    """
+    from newsloom.functions.links import canonical_link
+
+    triples = items.where(F.col(link).isNotNull()) \
+                   .groupBy(canonical_link(link).alias("canonical_url"), F.col(link).alias("link"), "content_hash") \
+                   .agg(F.count(F.lit(1)).alias("_rows"))
+    groups = triples.groupBy("canonical_url").agg(
+        F.count_distinct("link").alias("links"), F.count_distinct("content_hash").alias("fingerprints"),
+        F.sum("_rows").alias("items"))
+    return groups.where((F.col("links") > 1) & (F.col("fingerprints") > 1)).select(
+        "canonical_url", "links", "fingerprints", F.col("items").cast("long").alias("items"))

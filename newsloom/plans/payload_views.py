@@ -125,3 +125,17 @@ def query_term_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(term, post) pairs where an original English or French post holds the term."""
     posts = P.social_posts(_payloads(spark, tables_dir))
     return match_terms(posts, tables.search_terms(spark, tables_dir)).select("term_id", "payload_id", "item_pos")
+
+
+def link_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stories split over several fingerprints by link variants.
+
+    Items of every payload, fingerprinted as collection does, grouped by
+    canonical link (no tracking parameters, fragment or trailing slash).
+    """
+    from newsloom.functions.fingerprint import content_hash
+    from newsloom.operators.reports import link_variant_groups
+
+    items = payload_articles(_payloads(spark, tables_dir)) \
+        .withColumn("content_hash", content_hash("source_type", "title", "url", "summary"))
+    return link_variant_groups(items)

@@ -1,0 +1,53 @@
+"""Canonical links and link-variant groups against a plain Python version."""
+
+import re
+from collections import defaultdict
+
+from pyspark.sql import functions as F
+
+from newsloom.functions.links import TRACKING_PARAMETER_PATTERN, canonical_link
+from newsloom.operators.articles import payload_articles
+from newsloom.functions.fingerprint import content_hash
+from newsloom.operators.reports import link_variant_groups
+from newsloom.sources import tables
+from tests.conftest import sf_dir
+
+
+def _canon(u):
+    if u is None:
+        return None
+    u = re.sub(r"#.*$", "", u.strip(" "))
+    base = re.match(r"^([^?]*)", u).group(1)
+    m = re.search(r"\?(.*)$", u)
+    params = [p for p in (m.group(1) if m else "").split("&") if p and not re.search(TRACKING_PARAMETER_PATTERN, p)]
+    o = re.match(r"^([A-Za-z][A-Za-z0-9+.-]*://[^/]*)", base)
+    origin = o.group(1) if o else ""
+    path = re.sub(r"/+$", "", base[len(origin):])
+    return origin.lower() + path + ("?" + "&".join(params) if params else "")
+
+
+def test_canonical_link_cases(spark):
+    # Made-up links for the test.
+    links = ["https://News.Example/a/b/?utm_source=feed&utm_medium=rss", "https://news.example/a/b",
+             "https://news.example/a/b#top", "http://x.example/?id=3&utm_campaign=z&y=2", "https://x.example/",
+             "relative/path/", "mailto:someone@example.com", "https://x.example/p?utm_source", "  https://x.example/q  ",
+             None, "", "https://x.example/p?fbclid=1&gclid=2"]
+    df = spark.createDataFrame([(u,) for u in links], "u string")
+    got = [r[0] for r in df.select(canonical_link("u")).collect()]
+    assert got == [_canon(u) for u in links]
+    assert got[0] == got[1] == got[2] == "https://news.example/a/b"
+    assert got[3] == "http://x.example?id=3&y=2"
+
+
+def test_link_variants_match_brute_force(spark):
+    items = payload_articles(tables.payloads(spark, sf_dir("0.01"))) \
+        .withColumn("content_hash", content_hash("source_type", "title", "url", "summary"))
+    got = sorted(tuple(r) for r in link_variant_groups(items).collect())
+    groups = defaultdict(lambda: [set(), set(), 0])
+    for r in items.select("url", "content_hash").collect():
+        if r["url"] is None:
+            continue
+        g = groups[_canon(r["url"])]
+        g[0].add(r["url"]); g[1].add(r["content_hash"]); g[2] += 1
+    want = sorted((c, len(l), len(h), n) for c, (l, h, n) in groups.items() if len(l) > 1 and len(h) > 1)
+    assert got == want and len(got) > 0
