@@ -91,3 +91,28 @@ def link_variant_groups(items: DataFrame, link: str = "url") -> DataFrame:
         F.sum("_rows").alias("items"))
     return groups.where((F.col("links") > 1) & (F.col("fingerprints") > 1)).select(
         "canonical_url", "links", "fingerprints", F.col("items").cast("long").alias("items"))
+
+
+# Rank accuracy of the lag quantiles: the relative rank error is 1 / accuracy.
+LAG_QUANTILE_ACCURACY = 10_000
+
+
+def outlet_freshness(items: DataFrame, accuracy: int = LAG_QUANTILE_ACCURACY) -> DataFrame:
+    """Per outlet and source type: how late items arrive after publication.
+
+    ``items`` carry ``source`` (the outlet), ``source_type``,
+    ``published_at`` and ``fetched_at``.  For items with a publication time:
+    their count, the median and 95th percentile of hours from publication to
+    retrieval, and the share dated after their retrieval.  Quantiles come
+    from mergeable sketches (``percentile_approx``), so an outlet holding a
+    large share of all items is summarized map-side like any other.
+    """
+    dated = items.where(F.col("published_at").isNotNull() & F.col("fetched_at").isNotNull())
+    lag = (F.unix_micros("fetched_at") - F.unix_micros("published_at")) / F.lit(3_600_000_000.0)
+    dated = dated.withColumn("_lag", lag)
+    q = F.percentile_approx("_lag", [0.5, 0.95], accuracy)
+    return dated.groupBy("source", "source_type").agg(
+        F.count(F.lit(1)).alias("dated_items"), q.alias("_q"),
+        F.avg((F.col("_lag") < 0).cast("double")).alias("future_share"),
+    ).select("source", "source_type", "dated_items", F.col("_q")[0].alias("median_lag_hours"),
+             F.col("_q")[1].alias("p95_lag_hours"), "future_share")

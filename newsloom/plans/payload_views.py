@@ -139,3 +139,14 @@ def link_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = payload_articles(_payloads(spark, tables_dir)) \
         .withColumn("content_hash", content_hash("source_type", "title", "url", "summary"))
     return link_variant_groups(items)
+
+
+def outlet_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publication-to-retrieval lag per outlet over every parsed item.
+
+    Items of re-delivered payloads are counted once.
+    """
+    from newsloom.operators.reports import outlet_freshness as lag_report
+
+    items = payload_articles(_payloads(spark, tables_dir)).dropDuplicates(["payload_id", "item_pos", "source_type"])
+    return lag_report(items)

@@ -51,3 +51,27 @@ def test_link_variants_match_brute_force(spark):
         g[0].add(r["url"]); g[1].add(r["content_hash"]); g[2] += 1
     want = sorted((c, len(l), len(h), n) for c, (l, h, n) in groups.items() if len(l) > 1 and len(h) > 1)
     assert got == want and len(got) > 0
+
+
+def test_outlet_freshness_quantiles_within_rank_error(spark):
+    from newsloom.operators.reports import outlet_freshness
+
+    items = payload_articles(tables.payloads(spark, sf_dir("0.01"))) \
+        .dropDuplicates(["payload_id", "item_pos", "source_type"])
+    got = {(r["source"], r["source_type"]): r for r in outlet_freshness(items, accuracy=100).collect()}
+    lags = defaultdict(list)
+    for r in items.where(F.col("published_at").isNotNull()).select(
+            "source", "source_type", "published_at", "fetched_at").collect():
+        lags[(r[0], r[1])].append((r[3] - r[2]).total_seconds() / 3600)
+    assert set(got) == set(lags)
+    for key, xs in lags.items():
+        xs.sort()
+        n = len(xs)
+        r = got[key]
+        assert r["dated_items"] == n
+        assert abs(r["future_share"] - sum(x < 0 for x in xs) / n) < 1e-9
+        for p, v in [(0.5, r["median_lag_hours"]), (0.95, r["p95_lag_hours"])]:
+            # The sketch returns a value whose rank is within n / accuracy of p * n.
+            lo = xs[max(0, int(p * n - n / 100) - 1)]
+            hi = xs[min(n - 1, int(p * n + n / 100) + 1)]
+            assert lo - 1e-9 <= v <= hi + 1e-9, (key, p, v, lo, hi)
