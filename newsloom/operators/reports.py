@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.timestamps import parse_timestamp
@@ -116,3 +116,36 @@ def outlet_freshness(items: DataFrame, accuracy: int = LAG_QUANTILE_ACCURACY) ->
         F.avg((F.col("_lag") < 0).cast("double")).alias("future_share"),
     ).select("source", "source_type", "dated_items", F.col("_q")[0].alias("median_lag_hours"),
              F.col("_q")[1].alias("p95_lag_hours"), "future_share")
+
+
+def ledger_growth(items: DataFrame, ledger: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run: its distinct fingerprints, how many the ledger held from earlier runs, and the
+    ledger size before the run.
+
+    ``items`` carry ``run_id`` and ``content_hash``; ``ledger`` rows carry the
+    ``run_id`` that added them.  Fingerprints are made distinct per run
+    first, joined to each hash's earliest ledger run, and counted per run.
+    The running ledger size is a sum over per-run ledger counts, one row per
+    run, so no window ever spans ledger rows.
+    """
+    per_run = items.select("run_id", "content_hash").where(F.col("content_hash").isNotNull()).distinct()
+    first_added = ledger.groupBy("content_hash").agg(F.min("run_id").alias("_added"))
+    marked = per_run.join(first_added, "content_hash", "left")
+    counts = marked.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("fingerprints"),
+        F.count_if(F.col("_added") < F.col("run_id")).alias("already_known"))
+    added = first_added.groupBy(F.col("_added").alias("run_id")).agg(F.count(F.lit(1)).alias("_new"))
+    # One row per run: the running sum of hashes first added by earlier runs.
+    before = F.coalesce(F.sum("_new").over(Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)),
+                        F.lit(0))
+    sizes = runs.select("run_id").join(added, "run_id", "full_outer") \
+                .withColumn("_new", F.coalesce("_new", F.lit(0))).withColumn("ledger_before", before)
+    out = runs.select("run_id", "run_at").join(counts, "run_id", "left").join(
+        sizes.select("run_id", "ledger_before"), "run_id", "left")
+    return out.select(
+        "run_id", "run_at",
+        F.coalesce("fingerprints", F.lit(0)).cast("long").alias("fingerprints"),
+        F.coalesce("already_known", F.lit(0)).cast("long").alias("already_known"),
+        F.coalesce(F.try_divide(F.col("already_known").cast("double"), F.col("fingerprints")), F.lit(0.0))
+        .alias("known_share"),
+        F.col("ledger_before").cast("long").alias("ledger_before"))

@@ -1,4 +1,4 @@
-"""Canonical links and link-variant groups against a plain Python version."""
+"""Link variants, outlet freshness and ledger growth against plain Python versions."""
 
 import re
 from collections import defaultdict
@@ -75,3 +75,31 @@ def test_outlet_freshness_quantiles_within_rank_error(spark):
             lo = xs[max(0, int(p * n - n / 100) - 1)]
             hi = xs[min(n - 1, int(p * n + n / 100) + 1)]
             assert lo - 1e-9 <= v <= hi + 1e-9, (key, p, v, lo, hi)
+
+
+def test_ledger_growth_matches_brute_force(spark):
+    from newsloom.operators.reports import ledger_growth
+
+    folder = sf_dir("0.01")
+    items = payload_articles(tables.payloads(spark, folder)) \
+        .withColumn("content_hash", content_hash("source_type", "title", "url", "summary"))
+    ledger = tables.seen_hashes(spark, folder)
+    runs = tables.collection_runs(spark, folder)
+    got = {r["run_id"]: r for r in ledger_growth(items, ledger, runs).collect()}
+    added = {}
+    for r in ledger.collect():
+        added[r["content_hash"]] = min(added.get(r["content_hash"], r["run_id"]), r["run_id"])
+    per_run = defaultdict(set)
+    for r in items.select("run_id", "content_hash").collect():
+        if r[1] is not None:
+            per_run[r[0]].add(r[1])
+    run_ids = [r["run_id"] for r in runs.collect()]
+    assert set(got) == set(run_ids)
+    for run in run_ids:
+        hashes = per_run.get(run, set())
+        known = sum(1 for h in hashes if h in added and added[h] < run)
+        g = got[run]
+        assert (g["fingerprints"], g["already_known"]) == (len(hashes), known)
+        assert abs(g["known_share"] - (known / len(hashes) if hashes else 0.0)) < 1e-12
+        assert g["ledger_before"] == sum(1 for a in added.values() if a < run)
+    assert any(g["already_known"] > 0 for g in got.values())
