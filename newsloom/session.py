@@ -17,6 +17,20 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Scan splits and post-shuffle partitions of about 128 MiB: a payload
+    # split then holds thousands of bodies and fits an executor core's share
+    # of memory; adaptive execution merges smaller shuffle partitions.
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+}
+
+# Extra settings for a large cluster: a wide initial shuffle that adaptive
+# execution coalesces down to the advisory size, so a 100 TB shuffle starts
+# with partitions that fit in memory instead of spilling.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
 }
 
 # Upper bound, in bytes of the optimizer's size estimate, for a side that
@@ -30,12 +44,15 @@ _ROW_MULTIPLYING = ("Generate", "MapInPandas", "MapInArrow", "FlatMapGroupsInPan
 
 
 def build_session(master: str | None = None, app_name: str = "newsloom",
-                  extra_conf: dict | None = None) -> SparkSession:
-    """Create (or get) a session with the recommended settings."""
+                  extra_conf: dict | None = None, cluster: bool = False) -> SparkSession:
+    """Create (or get) a session with the recommended settings.
+
+    ``cluster=True`` adds :data:`CLUSTER_CONF`; ``extra_conf`` wins over both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
+    for key, value in {**RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {}), **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
