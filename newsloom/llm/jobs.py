@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from newsloom.llm import line_dedup as line_dedup_operator
 from newsloom.llm import simhash
 
 
@@ -16,3 +18,10 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: 3-word shingles, fingerprints within 3 bits."""
     return simhash.simhash_groups(table(spark, tables_dir, "documents"), shingle_words=3, max_bits=3)
+
+
+def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines before dropping, lines dropped and a digest of the rest, per document."""
+    kept = line_dedup_operator.dedup_lines(table(spark, tables_dir, "documents"), min_chars=10, min_docs=2)
+    return kept.select("doc_id", "n_lines", "n_dropped",
+                       F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
