@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.llm import language_id as language
 from newsloom.llm import line_dedup as line_dedup_operator
 from newsloom.llm import simhash
 
@@ -25,3 +26,17 @@ def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = line_dedup_operator.dedup_lines(table(spark, tables_dir, "documents"), min_chars=10, min_docs=2)
     return kept.select("doc_id", "n_lines", "n_dropped",
                        F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def is_held_out(id_col: str = "doc_id"):
+    """One document in five, chosen by a checksum of its id, is never learned from."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
+
+
+def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled documents that are not held out."""
+    docs = table(spark, tables_dir, "documents")
+    samples = language.language_samples(docs.where(~is_held_out()))
+    return docs.select("doc_id", is_held_out().alias("held_out"),
+                       language.predict_language(docs, samples).alias("p")) \
+               .select("doc_id", "held_out", "p.lang_pred", "p.score")
