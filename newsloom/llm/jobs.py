@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.llm import byte_bpe
 from newsloom.llm import language_id as language
 from newsloom.llm import line_dedup as line_dedup_operator
 from newsloom.llm import simhash
@@ -40,3 +41,12 @@ def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", is_held_out().alias("held_out"),
                        language.predict_language(docs, samples).alias("p")) \
                .select("doc_id", "held_out", "p.lang_pred", "p.score")
+
+
+def byte_bpe_round_trip(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Token count and digests of the ids and of the bytes decoded from them, per document."""
+    columns = byte_bpe.TokenizerColumns(spark, ranks_path)
+    encoded = table(spark, tables_dir, "documents").select("doc_id", columns.encode(F.col("text")).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(byte_bpe.packed_ids(F.col("ids")), 256).alias("ids_sha256"),
+                          F.sha2(columns.decode(F.col("ids")), 256).alias("decoded_sha256"))
