@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm import byte_bpe
+from newsloom.llm import byte_bpe, chat_format
 from newsloom.llm import language_id as language
 from newsloom.llm import line_dedup as line_dedup_operator
 from newsloom.llm import simhash
@@ -50,3 +50,10 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str, ranks_path: str |
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(byte_bpe.packed_ids(F.col("ids")), 256).alias("ids_sha256"),
                           F.sha2(columns.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def chat_training_report(turns: DataFrame) -> DataFrame:
+    """Format all conversations and report, per conversation, what reads back from the formatted text."""
+    formatted = chat_format.format_conversations(turns)
+    return formatted.select("conv_id", chat_format.read_back(F.col("formatted"), F.col("loss_spans")).alias("r")) \
+                    .select("conv_id", "r.*")
