@@ -1,10 +1,9 @@
 """Byte-level BPE encoding and decoding of text columns with a given rank file.
 
 Texts are split by the tokenizer's pattern, and each distinct piece is encoded
-once per task.  Pieces lie in DuckDB as one row per token and position.  A
-recursive query joins neighbouring tokens with the merge table, contracts the
-leftmost pair of lowest rank in each piece, and repeats until no piece has a
-pair left.  Decoding joins ids with the vocabulary and concatenates the bytes
+once per task.  A recursive DuckDB query lays the tokens of each piece out by
+position, joins neighbours with the merge table, contracts the leftmost pair of
+lowest rank in each piece, and repeats until no piece has a pair left.  Decoding joins ids with the vocabulary and concatenates the bytes
 in the order of their positions.
 
 A piece has no fixed length: text without spaces is a single one.  The query
@@ -18,6 +17,7 @@ import base64
 import heapq
 import os
 from functools import lru_cache
+from hashlib import sha256
 
 import duckdb
 import numpy as np
@@ -32,27 +32,33 @@ from newsloom.session import ship_package
 
 #: Split pattern of the rank files; ``\s`` is spelled out as the Unicode property.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LONG_PIECE = 256
+LONG_PIECE = 128
 #: Pieces contracted by one query, and encoded pieces a task remembers.
 PIECES_PER_QUERY = 50_000
 PIECES_KEPT = 400_000
+#: Characters of text whose pieces, ids and bytes a task handles at a time, beyond a single longer text.
+CHARS_AT_ONCE = 4_000_000
 
 CONTRACT = """
-    WITH RECURSIVE tokens AS (
-        SELECT piece, pos, id, false AS done FROM pieces
+    WITH RECURSIVE words AS (
+        SELECT piece, list(id ORDER BY pos) AS ids, false AS done FROM pieces GROUP BY piece
         UNION ALL
-        SELECT piece, pos, CASE WHEN pos = best & 4294967295 THEN (best >> 32)::INT ELSE id END, best IS NULL
-        FROM (
-            SELECT piece, pos, id, before, min((merged::BIGINT << 32) | pos) OVER (PARTITION BY piece) AS best
+        SELECT piece,
+               CASE WHEN best IS NULL THEN ids
+                    ELSE ids[:best & 65535] || [(best >> 16)::INT] || ids[(best & 65535) + 3:] END,
+               best IS NULL
+        FROM words LEFT JOIN (
+            -- the lowest rank in each word and, among its places, the leftmost
+            SELECT piece, min((merged::BIGINT << 16) | pos) AS best
             FROM (
-                SELECT piece, pos, id, lead(id) OVER line AS next, lag(pos) OVER line AS before
-                FROM tokens WHERE NOT done
-                WINDOW line AS (PARTITION BY piece ORDER BY pos)
-            ) LEFT JOIN merges ON first = id AND second = next
-        )
-        WHERE best IS NULL OR before IS NULL OR before <> best & 4294967295
+                SELECT piece, unnest(ids[:-2]) AS id, unnest(ids[2:]) AS next, unnest(range(len(ids) - 1)) AS pos
+                FROM words WHERE NOT done
+            ) JOIN merges ON first = id AND second = next
+            GROUP BY piece
+        ) USING (piece)
+        WHERE NOT done
     )
-    SELECT list(id ORDER BY pos) AS ids FROM tokens WHERE done GROUP BY piece ORDER BY piece
+    SELECT ids FROM words WHERE done ORDER BY piece
 """
 
 DECODE = """
@@ -140,15 +146,21 @@ class ByteBPE:
                 self.known[piece] = self._contract_long(raw)
             else:
                 waiting.append((piece, raw))
+        # A query takes as many steps as its longest piece needs.
+        waiting.sort(key=lambda w: len(w[1]))
         for at in range(0, len(waiting), PIECES_PER_QUERY):
             part = waiting[at:at + PIECES_PER_QUERY]
             self.known.update(zip((p for p, _ in part), self._contract([raw for _, raw in part])))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers; a null text is empty."""
-        found = []
-        for at in range(0, len(texts), 1000):
-            pieces = [self.split(t) if t else [] for t in texts[at:at + 1000]]
+        found, at = [], 0
+        while at < len(texts):
+            pieces, chars = [], 0
+            while at < len(texts) and chars < CHARS_AT_ONCE:
+                text = texts[at] or ""
+                pieces.append(self.split(text))
+                at, chars = at + 1, chars + len(text)
             self._learn(set().union(*pieces))
             found += [b"".join(map(self.known.__getitem__, p)) for p in pieces]
         return found
@@ -161,12 +173,15 @@ class ByteBPE:
         parts = self._lists(DECODE, "ids", rows)
         if len(parts.values) != len(text):
             raise ValueError("an id is not in the vocabulary")
-        ends = np.concatenate([[0], np.cumsum(pa.compute.binary_length(parts.values).to_numpy(zero_copy_only=False))])
-        texts = iter(_cut(b"".join(parts.values.to_pylist()), ends[parts.offsets.to_numpy()]))
-        return [next(texts) if n else b"" for n in sizes]
+        # The bytes of all tokens lie in one buffer, in order.
+        values = parts.values.cast(pa.large_binary())
+        starts, data = values.buffers()[1:]
+        edges = np.frombuffer(starts, np.int64)[values.offset + parts.offsets.to_numpy()]
+        texts = iter(_cut(data, edges))
+        return [next(texts).to_pybytes() if n else b"" for n in sizes]
 
 
-def _cut(joined: bytes, offsets: np.ndarray) -> list[bytes]:
+def _cut(joined, offsets: np.ndarray) -> list:
     edges = offsets.tolist()
     return [joined[a:b] for a, b in zip(edges, edges[1:])]
 
@@ -198,6 +213,28 @@ class TokenizerColumns:
 
         return encode(text)
 
+    def round_trip(self, text) -> Column:
+        """Encode and decode in one pass: struct ``(n_tokens, ids_sha256, decoded_sha256)``.
+
+        The digests are lower-case hex, of the ids as little-endian 32-bit
+        numbers and of the decoded bytes.
+        """
+        bpe = self._bpe
+
+        @arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+        def report(texts: pa.Array) -> pa.Array:
+            rows = []
+            for at in range(0, len(texts), 500):
+                ids = bpe().encode(texts[at:at + 500].to_pylist())
+                offsets = np.cumsum([0] + [len(x) // 4 for x in ids])
+                decoded = bpe().decode(np.frombuffer(b"".join(ids), "<i4"), offsets)
+                rows += [(len(x) // 4, sha256(x).hexdigest(), sha256(y).hexdigest()) for x, y in zip(ids, decoded)]
+            columns = zip(*rows) if rows else ([], [], [])
+            kinds = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
+            return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds.values())], list(kinds))
+
+        return report(text)
+
     def decode(self, ids) -> Column:
         """``binary`` bytes of an ``array<int>`` of token ids; null for null."""
         bpe = self._bpe

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm import byte_bpe, chat_format
+from newsloom.llm import byte_bpe, chat_format, decontamination
 from newsloom.llm import language_id as language
 from newsloom.llm import line_dedup as line_dedup_operator
 from newsloom.llm import simhash
@@ -46,10 +46,8 @@ def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the bytes decoded from them, per document."""
     columns = byte_bpe.TokenizerColumns(spark, ranks_path)
-    encoded = table(spark, tables_dir, "documents").select("doc_id", columns.encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(byte_bpe.packed_ids(F.col("ids")), 256).alias("ids_sha256"),
-                          F.sha2(columns.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    docs = table(spark, tables_dir, "documents")
+    return docs.select("doc_id", columns.round_trip(F.col("text")).alias("r")).select("doc_id", "r.*")
 
 
 def chat_training_report(turns: DataFrame) -> DataFrame:
@@ -57,3 +55,10 @@ def chat_training_report(turns: DataFrame) -> DataFrame:
     formatted = chat_format.format_conversations(turns)
     return formatted.select("conv_id", chat_format.read_back(F.col("formatted"), F.col("loss_spans")).alias("r")) \
                     .select("conv_id", "r.*")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per document and benchmark item that occurs in it, up to one edit in twenty characters."""
+    docs, benchmark = table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")
+    leaks = decontamination.benchmark_leaks(F.col("text"), benchmark)
+    return docs.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.*")

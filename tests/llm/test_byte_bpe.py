@@ -3,6 +3,7 @@
 import os
 import random
 import sys
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -63,6 +64,10 @@ def test_columns(spark, library):
         want = library.encode_ordinary(texts[r.doc_id] or "")
         assert r.ids == want and bytes(r.raw) == (texts[r.doc_id] or "").encode()
         assert np.frombuffer(r.packed, "<i4").tolist() == want
-    assert docs.limit(0).select(columns.encode("text")).collect() == []
+    for r in docs.select("doc_id", columns.round_trip("text").alias("r")).collect():
+        want = np.array(library.encode_ordinary(texts[r.doc_id] or ""), "<i4")
+        assert tuple(r.r) == (len(want), sha256(want.tobytes()).hexdigest(),
+                              sha256((texts[r.doc_id] or "").encode()).hexdigest())
+    assert docs.limit(0).select(columns.encode("text"), columns.round_trip("text")).collect() == []
     nothing = spark.createDataFrame([(None,)], "ids array<int>")
     assert nothing.select(columns.decode("ids")).first()[0] is None
