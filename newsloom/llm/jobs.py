@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from newsloom.llm import byte_bpe, chat_format, decontamination
 from newsloom.llm import language_id as language
 from newsloom.llm import line_dedup as line_dedup_operator
-from newsloom.llm import simhash
+from newsloom.llm import simhash, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,12 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, benchmark = table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")
     leaks = decontamination.benchmark_leaks(F.col("text"), benchmark)
     return docs.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.*")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from labelled documents that are not held out."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    examples = toxicity.labelled_examples(docs, labels.where(~is_held_out()))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"),
+                         toxicity.toxicity(F.col("text"), examples, docs).alias("t"))
+    return scored.select("doc_id", "held_out", "t.score", (F.col("t.score") >= 0.5).cast("int").alias("predicted"))
