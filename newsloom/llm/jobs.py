@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm import byte_bpe, chat_format, decontamination
+from newsloom.llm import byte_bpe, chat_format, decontamination, embedding_dedup
 from newsloom.llm import language_id as language
 from newsloom.llm import line_dedup as line_dedup_operator
 from newsloom.llm import simhash, toxicity
@@ -71,3 +71,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = docs.select("doc_id", is_held_out().alias("held_out"),
                          toxicity.toxicity(F.col("text"), examples, docs).alias("t"))
     return scored.select("doc_id", "held_out", "t.score", (F.col("t.score") >= 0.5).cast("int").alias("predicted"))
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of all embeddings linked by a cosine of 0.9 or more, whatever their labels."""
+    return embedding_dedup.embedding_groups(table(spark, tables_dir, "embeddings"), threshold=0.9)
