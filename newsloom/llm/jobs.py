@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from newsloom.llm import byte_bpe, chat_format, decontamination, embedding_dedup
 from newsloom.llm import language_id as language
 from newsloom.llm import line_dedup as line_dedup_operator
+from newsloom.llm import repeated_text as repeated_text_operator
 from newsloom.llm import simhash, toxicity
 
 
@@ -76,3 +77,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of all embeddings linked by a cosine of 0.9 or more, whatever their labels."""
     return embedding_dedup.embedding_groups(table(spark, tables_dir, "embeddings"), threshold=0.9)
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every document that repeat 50-byte strings of earlier ones, and a digest of the rest."""
+    kept = repeated_text_operator.without_repeats(table(spark, tables_dir, "documents"), min_bytes=50)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
