@@ -80,7 +80,7 @@ def suffix_array(data: np.ndarray, left: np.ndarray, starts: np.ndarray) -> tupl
     levels = {8: _ranks(codes)}
     for size in (8, 16, 32, 64):
         rank = levels[size]
-        after = np.where(left > size, np.concatenate([rank[size:], np.zeros(size, np.int64)]), 0)
+        after = np.where(left > size, np.concatenate([rank, np.zeros(size, np.int64)])[size:], 0)
         levels[2 * size] = _ranks(rank, after)
     order = starts[np.argsort(levels[128][starts], kind="stable")]
     a, b = order[:-1].copy(), order[1:].copy()
@@ -184,13 +184,25 @@ def _joined(frames: Iterator[pd.DataFrame], rows: int = 20_000) -> Iterator[pd.D
 
 
 def _repeats(batches: Iterator[pd.DataFrame], min_bytes: int) -> Iterator[pd.DataFrame]:
-    """Parts of strips that occur in other strips; rows come sorted by key."""
+    """Parts of strips that a document has after another one; rows come sorted by key."""
 
     def found(rows: pd.DataFrame) -> pd.DataFrame:
         texts, first = rows["strip"].tolist(), rows["first"].to_numpy()
         text, start, length, least = maximal_repeats(texts, first, min_bytes)
-        digest = rows["digest"].to_numpy()
-        return pd.DataFrame({"digest": digest[text], "from": start, "to": start + length, "least": least})
+        # The first document of every window; runs with the same one become a span.
+        sizes = np.array([len(t) for t in texts]) - min_bytes + 1
+        begin = np.cumsum(sizes) - sizes
+        owner = np.repeat(np.arange(len(texts)), sizes)
+        earliest, windows = first[owner], length - min_bytes + 1
+        at = np.repeat(begin[text] + start - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
+        np.minimum.at(earliest, at, np.repeat(least, windows))
+        edges = np.flatnonzero(np.concatenate([[True], (earliest[1:] != earliest[:-1]) | (owner[1:] != owner[:-1])]))
+        ends = np.append(edges[1:], len(owner))
+        held = earliest[edges] < rows["last"].to_numpy()[owner[edges]]
+        edges, ends = edges[held], ends[held]
+        own = owner[edges]
+        return pd.DataFrame({"digest": rows["digest"].to_numpy()[own], "from": edges - begin[own],
+                             "to": ends - begin[own] + min_bytes - 1, "least": earliest[edges]})
 
     waiting, size = [], 0
     for batch in batches:
@@ -241,13 +253,10 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         lambda batches: _joined(_strip_rows(batches, min_bytes, np.frombuffer(sent.value, np.uint8))),
         "id long, start int, key long, strip binary")
     digest = _digest("strip")
-    distinct = cut_lineage(held.groupBy("key", "strip").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-                           .withColumn("digest", digest))
-    within = distinct.select("key", "strip", "first", "digest").repartition("key").sortWithinPartitions("key") \
-                     .mapInPandas(lambda batches: _repeats(batches, min_bytes), "digest binary, `from` int, `to` int, least long")
-    whole = distinct.where("first < last").select("digest", F.lit(0).alias("from"), F.octet_length("strip").alias("to"),
-                                                  F.col("first").alias("least"))
-    parts = cut_lineage(within.unionByName(whole).groupBy("digest", "from", "to").agg(F.min("least").alias("least")))
+    distinct = held.groupBy("key", "strip").agg(F.min("id").alias("first"), F.max("id").alias("last")) \
+                   .withColumn("digest", digest)
+    parts = cut_lineage(distinct.repartition("key").sortWithinPartitions("key").mapInPandas(
+        lambda batches: _repeats(batches, min_bytes), "digest binary, `from` int, `to` int, least long"))
     return held.select("id", "start", digest.alias("digest")).join(parts, "digest").where(F.col("id") > F.col("least")) \
                .select("id", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")) \
                .groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))

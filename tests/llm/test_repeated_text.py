@@ -63,6 +63,7 @@ def test_maximal_repeats_come_with_all_occurrences():
 
 def test_null_ids_and_empty_table(spark):
     text = "a passage that is made up and long enough to be found again elsewhere"
+    assert [len(x) for x in R.maximal_repeats([text[:50].encode()], np.array([1]), 50)] == [0, 0, 0, 0]
     docs = spark.createDataFrame([(None, text), (4, text), (6, text)], "doc_id long, text string")
     assert {r.doc_id: r.n_removed for r in R.without_repeats(docs).collect()} == {None: 0, 4: 0, 6: len(text)}
     assert R.without_repeats(docs.limit(0)).collect() == []
