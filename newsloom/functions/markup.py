@@ -51,24 +51,31 @@ def strip_markup(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None or (isinstance(v, float) and pd.isna(v)) else strip_markup_text(v))
 
 
-def resolve_href(base: str | None, href: str | None) -> str | None:
-    """Absolute link for ``href`` on page ``base``; an ``http...`` href stays as is."""
-    if href is None or href == "":
+def _join(base: str, href: str) -> str | None:
+    try:
+        return urljoin(base, href)
+    except ValueError:  # such as an unclosed bracket in the host
         return None
-    if href.startswith("http") or base is None:
+
+
+def resolve_href(base: str | None, href: str | None) -> str | None:
+    """Absolute link for ``href`` on page ``base``.
+
+    An ``http...`` href stays as is, an empty one is the page itself, and one
+    that is no valid URL gives null, like a null one.
+    """
+    if href is None or href.startswith("http") or base is None:
         return href
-    return urljoin(base, href)
+    return _join(base, href)
 
 
 def resolve_href_from_root(base: str | None, href: str | None) -> str | None:
     """Like :func:`resolve_href`, but relative paths resolve from the site root."""
-    if href is None or href == "":
-        return None
-    if href.startswith("http") or base is None:
+    if href is None or href.startswith("http") or base is None:
         return href
-    if not href.startswith(("/", "#", "?")) and "://" not in href:
+    if href and not href.startswith(("/", "#", "?")) and "://" not in href:
         href = "/" + href
-    return urljoin(base, href)
+    return _join(base, href)
 
 
 @F.pandas_udf(T.StringType())
@@ -95,7 +102,14 @@ class _HeadingCollector(HTMLParser):
         self.headings: list[dict] = []
         self.open_headings: list[dict] = []
 
+    def end_text_node(self):
+        """The parser may deliver one text node in several pieces; a tag ends it."""
+        for h in self.open_headings:
+            h["text"] += "".join(h["parts"]).strip()
+            h["parts"] = []
+
     def handle_starttag(self, tag, attrs):
+        self.end_text_node()
         attrs = dict(attrs)
         if tag == "a":
             for h in self.open_headings:
@@ -109,7 +123,7 @@ class _HeadingCollector(HTMLParser):
                 if t == "a":
                     enclosing = a.get("href")
                     break
-            rec = {"parts": [], "inner_seen": False, "inner_href": None,
+            rec = {"text": "", "parts": [], "inner_seen": False, "inner_href": None,
                    "enclosing": enclosing, "has_enclosing": any(t == "a" for t, _, _ in self.stack)}
             if len(self.headings) < self.limit:
                 self.headings.append(rec)
@@ -126,6 +140,7 @@ class _HeadingCollector(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
+        self.end_text_node()
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i][0] == tag:
                 for _, _, rec in self.stack[i:]:
@@ -150,9 +165,9 @@ def extract_headings(html: str | None, levels=("h1", "h2", "h3"), limit: int = 1
     p = _HeadingCollector(frozenset(levels), limit)
     p.feed(html)
     p.close()
+    p.end_text_node()
     out = []
     for pos, h in enumerate(p.headings):
-        text = "".join(s.strip() for s in h["parts"])
         href = h["inner_href"] if h["inner_seen"] else h["enclosing"]
-        out.append((pos, text, href if href else None))
+        out.append((pos, h["text"], href))
     return out

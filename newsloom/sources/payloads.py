@@ -23,7 +23,9 @@ from newsloom.functions.timestamps import epoch_seconds_to_timestamp, parse_time
 
 CORRUPT = "_corrupt_record"
 
-# Wire formats, limited to the fields the jobs read.
+# Wire formats, limited to the fields the jobs read. JSON fields are read as
+# text whatever their type, and converted one by one: a value of an unexpected
+# type costs that value, where a typed schema would reject the whole response.
 _RSS_ITEM = ("struct<title: string, link: string, description: string, summary: string, "
              "`content:encoded`: string, content: string, pubDate: string, published: string, "
              "updated: string, `dc:date`: string>")
@@ -32,15 +34,15 @@ _ATOM_ENTRY = ("struct<title: string, link: array<struct<_rel: string, _href: st
                "pubDate: string, `dc:date`: string>")
 FEED_SCHEMA = (f"channel struct<item: array<{_RSS_ITEM}>>, item array<{_RSS_ITEM}>, "
                f"entry array<{_ATOM_ENTRY}>, {CORRUPT} string")
-API_SCHEMA = ("status string, message string, articles array<struct<source: struct<id: string, name: string>, "
+API_SCHEMA = ("status string, message string, articles array<struct<source: string, "
               "author: string, title: string, description: string, url: string, urlToImage: string, "
               f"publishedAt: string, content: string>>, {CORRUPT} string")
 LISTING_SCHEMA = ("data struct<children: array<struct<kind: string, data: struct<title: string, "
-                  "selftext: string, url: string, score: long, num_comments: long, created_utc: double, "
+                  "selftext: string, url: string, score: string, num_comments: string, created_utc: string, "
                   f"author: string, subreddit: string>>>>, {CORRUPT} string")
 TWEETS_SCHEMA = ("data array<struct<id: string, text: string, created_at: string, author_id: string, "
-                 "lang: string, public_metrics: struct<retweet_count: long, like_count: long>, "
-                 f"referenced_tweets: array<struct<type: string, id: string>>>>, {CORRUPT} string")
+                 "lang: string, public_metrics: string, referenced_tweets: string>>, "
+                 f"{CORRUPT} string")
 
 XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "ignoreSurroundingSpaces": "false"}
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
@@ -64,12 +66,14 @@ def _once(items: DataFrame, key=("payload_id", "item_pos")) -> DataFrame:
     return items.dropDuplicates(list(key))
 
 
-def _present(entry: Column, field: str) -> Column:
-    return entry[field].isNotNull()
+def _count(value: Column) -> Column:
+    """A count as written in JSON; null when it is no number."""
+    return F.coalesce(value.try_cast("long"), value.try_cast("double").try_cast("long"))
 
 
-def _first_present(entry: Column, fields: list[str]) -> Column:
-    return F.coalesce(*[entry[f] for f in fields])
+def _outlet(source: Column) -> Column:
+    """``source.name`` of an API article, ``Unknown`` when there is none."""
+    return F.coalesce(F.get_json_object(source, "$.name"), F.lit("Unknown"))
 
 
 def feed_entries(payloads: DataFrame, dedup: bool = True) -> DataFrame:
@@ -149,7 +153,7 @@ def api_items(payloads: DataFrame, dedup: bool = True) -> DataFrame:
     out = out.select(
         *PAYLOAD_CONTEXT,
         F.col("item_pos").cast("int").alias("item_pos"),
-        F.coalesce(F.col("a.source.name"), F.lit("Unknown")).alias("outlet"),
+        _outlet(F.col("a.source")).alias("outlet"),
         F.col("params")["country"].alias("country"),
         F.col("params")["category"].alias("category"),
         F.col("a.title").alias("title"),
@@ -180,10 +184,10 @@ def forum_posts(payloads: DataFrame, dedup: bool = True) -> DataFrame:
         F.col("c.data.title").alias("title"),
         F.col("c.data.selftext").alias("selftext"),
         F.col("c.data.url").alias("post_url"),
-        F.col("c.data.score").alias("score"),
-        F.col("c.data.num_comments").alias("num_comments"),
+        _count(F.col("c.data.score")).alias("score"),
+        _count(F.col("c.data.num_comments")).alias("num_comments"),
         F.col("c.data.author").alias("author"),
-        epoch_seconds_to_timestamp(F.col("c.data.created_utc")).alias("created_at"),
+        epoch_seconds_to_timestamp(F.col("c.data.created_utc").try_cast("double")).alias("created_at"),
     )
     return _once(out) if dedup else out
 
@@ -197,7 +201,7 @@ def social_posts(payloads: DataFrame, dedup: bool = True) -> DataFrame:
         *PAYLOAD_CONTEXT, F.from_json("body", TWEETS_SCHEMA, JSON_OPTIONS).alias("x"))
     tw = tw.where(F.col(f"x.{CORRUPT}").isNull())
     out = tw.select(*PAYLOAD_CONTEXT, F.posexplode("x.data").alias("item_pos", "t"))
-    refs = F.coalesce(F.col("t.referenced_tweets"), F.array())
+    refs = F.coalesce(F.from_json("t.referenced_tweets", "array<struct<type: string>>"), F.array())
     out = out.select(
         *PAYLOAD_CONTEXT,
         F.col("item_pos").cast("int").alias("item_pos"),
@@ -206,9 +210,9 @@ def social_posts(payloads: DataFrame, dedup: bool = True) -> DataFrame:
         parse_timestamp(F.col("t.created_at")).alias("created_at"),
         F.col("t.author_id").alias("author_id"),
         F.col("t.lang").alias("lang"),
-        F.coalesce(F.col("t.public_metrics.retweet_count"), F.lit(0)).cast("long").alias("retweet_count"),
-        F.coalesce(F.col("t.public_metrics.like_count"), F.lit(0)).cast("long").alias("like_count"),
-        (~F.exists(refs, lambda r: r["type"].isin(*NON_ORIGINAL_REFERENCES))).alias("is_original"),
+        F.coalesce(_count(F.get_json_object("t.public_metrics", "$.retweet_count")), F.lit(0)).cast("long").alias("retweet_count"),
+        F.coalesce(_count(F.get_json_object("t.public_metrics", "$.like_count")), F.lit(0)).cast("long").alias("like_count"),
+        (~F.exists(refs, lambda r: F.coalesce(r["type"].isin(*NON_ORIGINAL_REFERENCES), F.lit(False)))).alias("is_original"),
     )
     return _once(out) if dedup else out
 
@@ -257,12 +261,12 @@ def structured_items(payloads: DataFrame) -> DataFrame:
         summary=F.coalesce(e["description"], e["summary"], e["content:encoded"], e["content"]),
         published_raw=F.coalesce(e["pubDate"], e["published"], e["updated"], e["dc:date"])))
     api = F.transform(F.col("xa.articles"), lambda a: _item(
-        source=F.coalesce(a["source"]["name"], F.lit("Unknown")), title=a["title"], url=a["url"],
+        source=_outlet(a["source"]), title=a["title"], url=a["url"],
         summary=a["description"], category=F.col("params")["category"], country=F.col("params")["country"],
         published_raw=a["publishedAt"]))
     forum = F.transform(F.col("xr.data.children"), lambda c: _item(
         source=F.col("params")["subreddit"], title=c["data"]["title"], url=c["data"]["url"],
-        summary=c["data"]["selftext"], epoch=c["data"]["created_utc"]))
+        summary=c["data"]["selftext"], epoch=c["data"]["created_utc"].try_cast("double")))
     social = F.transform(F.col("xt.data"), lambda t: _item(summary=t["text"], published_raw=t["created_at"]))
     items = (F.when((st == "rss") & F.col(f"xf.{CORRUPT}").isNull(), feed)
              .when((st == "newsapi") & F.col(f"xa.{CORRUPT}").isNull() & (F.col("xa.status") == "ok"), api)
