@@ -61,3 +61,12 @@ def lemma_lexicon(spark, tables_dir):
 
 def search_queries(spark, tables_dir):
     return read_table(spark, tables_dir, "search_queries")
+
+
+def stream_path(tables_dir: str, name: str) -> str:
+    """Path from which a stream reads a table, be it one Parquet file or a folder of them.
+
+    A streaming source takes a plain path for a folder only; as a pattern,
+    the same name fits both.
+    """
+    return os.path.join(tables_dir, f"{name}.parque[t]")

@@ -20,7 +20,7 @@ from newsloom.operators.articles import project_articles, with_fingerprint
 from newsloom.operators.dedup import first_wins
 from newsloom.session import maybe_broadcast, work_dir
 from newsloom.sources import tables
-from newsloom.streaming.ingest import _exists, payload_stream
+from newsloom.streaming.ingest import _exists, payload_stream, read_or_empty
 
 
 class FirstEmissionWriter:
@@ -42,8 +42,8 @@ class FirstEmissionWriter:
 
 
 def run_dedup_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str, schema=None,
-                     file_pattern: str | None = None, max_files_per_trigger: int | None = None):
-    stream = payload_stream(spark, source, max_files_per_trigger, schema, file_pattern)
+                     max_files_per_trigger: int | None = None):
+    stream = payload_stream(spark, source, max_files_per_trigger, schema)
     q = stream.writeStream.foreachBatch(FirstEmissionWriter(out_dir)) \
               .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -51,13 +51,14 @@ def run_dedup_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
 
 
 def emitted(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "emitted")).select("content_hash", "file_name", "row_in_file")
+    rows = read_or_empty(spark, os.path.join(out_dir, "emitted"), "content_hash string, file_name string, row_in_file long")
+    return rows.select("content_hash", "file_name", "row_in_file")
 
 
 def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each fingerprint of the merged-row stream once, with its first row."""
     out = work_dir(spark, "stream-dedup")
     landed = tables.landed_items(spark, tables_dir)
-    run_dedup_stream(spark, tables_dir, os.path.join(out, "output"), os.path.join(out, "checkpoint"),
-                     schema=landed.schema, file_pattern="landed_items.parquet")
+    run_dedup_stream(spark, tables.stream_path(tables_dir, "landed_items"), os.path.join(out, "output"), os.path.join(out, "checkpoint"),
+                     schema=landed.schema)
     return emitted(spark, os.path.join(out, "output"))
