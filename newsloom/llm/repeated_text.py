@@ -19,6 +19,7 @@ passages meet:
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,12 +32,14 @@ from pyspark.sql.functions import pandas_udf
 from newsloom.session import cut_lineage, ship_package
 
 Q = 16
-#: Windows in a strip at most; a strip is then shorter than the longest compared prefix, 128 bytes.
+#: Windows in a strip at most, which bounds the suffixes that are sorted.
 STRIP = 64
 #: Bits in the bitmap of keys that several documents have: 32 MB, whatever the size of the corpus.
 MARKS = 1 << 28
-#: Bytes of strips in one suffix array, and bytes of text cut into strips at a time.
-TOGETHER = 2_000_000
+#: 64-bit words of the bitmap that one task puts together.
+PAGE = 1 << 14
+#: Bytes of strips in one suffix array, unless a single key has more.
+TOGETHER = 1_000_000
 
 
 def strips(data: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,36 +65,20 @@ def strips(data: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return least[starts].view(np.int64), starts, ends
 
 
-def _ranks(high: np.ndarray, low: np.ndarray | None = None) -> np.ndarray:
-    """Dense order of values, or of pairs of earlier ranks."""
-    return np.unique(high if low is None else high << 32 | low, return_inverse=True)[1].astype(np.int64) + 1
-
-
 def suffix_array(data: np.ndarray, left: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``starts`` in the order of their suffixes, and the prefix each shares with the one before.
 
-    ``left[i]`` is the number of bytes from ``i`` to the end of its text, under 128.
+    ``left[i]`` is the number of bytes from ``i`` to the end of its text.
     """
-    n = len(data)
-    padded = np.concatenate([data, np.zeros(128, np.uint8)]).astype(np.uint64)
-    codes = np.zeros(n, np.uint64)
-    for i in range(8):
-        codes = codes << np.uint64(8) | np.where(left > i, padded[i:n + i], 0)
-    levels = {8: _ranks(codes)}
-    for size in (8, 16, 32, 64):
-        rank = levels[size]
-        after = np.where(left > size, np.concatenate([rank, np.zeros(size, np.int64)])[size:], 0)
-        levels[2 * size] = _ranks(rank, after)
-    order = starts[np.argsort(levels[128][starts], kind="stable")]
-    a, b = order[:-1].copy(), order[1:].copy()
-    shared = np.zeros(len(a), np.int64)
-    room = np.minimum(left[a], left[b])
-    for size in (64, 32, 16, 8):
-        x, y = np.minimum(a + shared, n - 1), np.minimum(b + shared, n - 1)
-        shared += size * ((levels[size][x] == levels[size][y]) & (shared < room))
-    for _ in range(7):
-        shared += (padded[a + shared] == padded[b + shared]) & (shared < room)
-    return order, np.concatenate([[0], np.minimum(shared, room)])
+    width = int(left[starts].max(initial=1))
+    padded = np.concatenate([data, np.zeros(width, np.uint8)])
+    suffixes = np.lib.stride_tricks.sliding_window_view(padded, width)[starts]
+    suffixes[np.arange(width) >= left[starts][:, None]] = 0
+    at = np.argsort(suffixes.view(f"S{width}").ravel(), kind="stable")
+    suffixes, order = suffixes[at], starts[at]
+    differ = suffixes[1:] != suffixes[:-1]
+    shared = np.where(differ.any(axis=1), differ.argmax(axis=1), width)
+    return order, np.concatenate([[0], np.minimum(shared, np.minimum(left[order[1:]], left[order[:-1]]))])[:len(order)]
 
 
 def maximal_repeats(texts: list[bytes], first: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
@@ -154,39 +141,45 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _strip_rows(batches: Iterator[pd.DataFrame], min_bytes: int, marks: np.ndarray) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for number, text in zip(batch["id"], batch["text"]):
-            data = (text or "").encode("utf-8", "surrogatepass")
-            keys, starts, ends = strips(data, min_bytes)
-            slot = _slots(keys)
-            chosen = np.flatnonzero(marks[slot >> 3] >> (slot & 7) & 1)
-            if len(chosen):
-                yield pd.DataFrame({"id": number, "start": starts[chosen], "key": keys[chosen],
-                                    "strip": [data[a:b] for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist())]})
+def _page(words: pd.DataFrame) -> pd.DataFrame:
+    """One page of the bitmap, compressed."""
+    marks = np.zeros(PAGE, "<i8")
+    marks[words["word"] % PAGE] = words["bits"]
+    return pd.DataFrame({"page": [words["word"].iloc[0] // PAGE],
+                         "marks": [zlib.compress(marks.tobytes(), 1)]})
 
 
-def _slots(keys: np.ndarray) -> np.ndarray:
-    return (keys.view(np.uint64) % np.uint64(MARKS)).astype(np.int64)
+def _held_strips(batch: pd.DataFrame, min_bytes: int, marks: np.ndarray) -> pd.DataFrame:
+    """``(id, start, key, strip)`` of all strips with a marked key."""
+    ids, starts_, keys_, held = [], [], [], []
+    for number, text in zip(batch["id"], batch["text"]):
+        data = (text or "").encode("utf-8", "surrogatepass")
+        keys, starts, ends = strips(data, min_bytes)
+        slot = _slots(keys)
+        chosen = np.flatnonzero(marks[slot >> 3] >> (slot & 7) & 1)
+        ids.append(np.full(len(chosen), number, np.int64))
+        starts_.append(starts[chosen])
+        keys_.append(keys[chosen])
+        held += [data[a:b] for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist())]
+    return pd.DataFrame({"id": np.concatenate(ids), "start": np.concatenate(starts_), "key": np.concatenate(keys_),
+                         "strip": pd.Series(held, dtype=object)})
 
 
-def _joined(frames: Iterator[pd.DataFrame], rows: int = 20_000) -> Iterator[pd.DataFrame]:
-    """Small frames put together, which travel with less overhead."""
-    waiting, size = [], 0
-    for frame in frames:
-        waiting.append(frame)
-        size += len(frame)
-        if size >= rows:
-            yield pd.concat(waiting, ignore_index=True)
-            waiting, size = [], 0
-    if waiting:
-        yield pd.concat(waiting, ignore_index=True)
+def _merged_strips(rows: pd.DataFrame) -> pd.DataFrame:
+    """Equal strips as one row each, with the first and last document that holds them."""
+    groups = rows.groupby("strip", sort=False).agg(key=("key", "first"), first=("first", "min"), last=("last", "max"))
+    return groups.reset_index()[["key", "strip", "first", "last"]]
+
+
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return (keys.view(np.uint64) % np.uint64(MARKS)).astype(np.int64)
 
 
 def _repeats(batches: Iterator[pd.DataFrame], min_bytes: int) -> Iterator[pd.DataFrame]:
     """Parts of strips that a document has after another one; rows come sorted by key."""
 
     def found(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = _merged_strips(rows)
         texts, first = rows["strip"].tolist(), rows["first"].to_numpy()
         text, start, length, least = maximal_repeats(texts, first, min_bytes)
         # The first document of every window; runs with the same one become a span.
@@ -201,7 +194,7 @@ def _repeats(batches: Iterator[pd.DataFrame], min_bytes: int) -> Iterator[pd.Dat
         held = earliest[edges] < rows["last"].to_numpy()[owner[edges]]
         edges, ends = edges[held], ends[held]
         own = owner[edges]
-        return pd.DataFrame({"digest": rows["digest"].to_numpy()[own], "from": edges - begin[own],
+        return pd.DataFrame({"digest": rows["strip"].iloc[own].map(xxhash.xxh3_128_digest).to_numpy(), "from": edges - begin[own],
                              "to": ends - begin[own] + min_bytes - 1, "least": earliest[edges]})
 
     waiting, size = [], 0
@@ -229,8 +222,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     document with a smaller id.  Documents without such bytes have no row.
     Rows without an id are not compared; ids are integers.
     """
-    if not Q <= min_bytes <= 128 - STRIP:
-        raise ValueError(f"min_bytes must lie between {Q} and {128 - STRIP}")
+    if min_bytes < Q:
+        raise ValueError(f"min_bytes must be at least {Q}")
     spark = docs.sparkSession
     ship_package(spark)
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -244,32 +237,38 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                  .agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     slot = F.col("key").bitwiseAND(F.lit(MARKS - 1))
     words = shared.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")) \
-                  .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toPandas()
-    marks = np.zeros(MARKS // 64, dtype="<i8")
-    marks[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
-    sent = spark.sparkContext.broadcast(marks.tobytes())
-
-    held = rows.mapInPandas(
-        lambda batches: _joined(_strip_rows(batches, min_bytes, np.frombuffer(sent.value, np.uint8))),
-        "id long, start int, key long, strip binary")
-    digest = _digest("strip")
-    distinct = held.groupBy("key", "strip").agg(F.min("id").alias("first"), F.max("id").alias("last")) \
-                   .withColumn("digest", digest)
-    parts = cut_lineage(distinct.repartition("key").sortWithinPartitions("key").mapInPandas(
-        lambda batches: _repeats(batches, min_bytes), "digest binary, `from` int, `to` int, least long"))
-    return held.select("id", "start", digest.alias("digest")).join(parts, "digest").where(F.col("id") > F.col("least")) \
+                  .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits"))
+    sent = spark.sparkContext.broadcast(
+        [tuple(r) for r in words.groupBy(F.expr(f"word div {PAGE}").alias("page")).applyInPandas(_page, "page long, marks binary")
+         .collect()])
+
+    def held(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        marked = np.zeros(MARKS // 8, np.uint8)
+        for page, marks in sent.value:
+            marked[page * PAGE * 8:(page + 1) * PAGE * 8] = np.frombuffer(zlib.decompress(marks), np.uint8)
+        for batch in batches:
+            for at in range(0, len(batch), 2000):
+                yield _held_strips(batch[at:at + 2000], min_bytes, marked)
+
+    def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Merging before the shuffle leaves one row a batch of a passage that very many documents have.
+        for rows in held(batches):
+            yield _merged_strips(rows.assign(first=rows["id"], last=rows["id"]))
+
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in held(batches):
+            yield pd.DataFrame({"id": rows["id"], "start": rows["start"], "digest": rows["strip"].map(xxhash.xxh3_128_digest)})
+
+    parts = cut_lineage(rows.mapInPandas(distinct, "key long, strip binary, first long, last long")
+                        .repartition("key").sortWithinPartitions("key")
+                        .mapInPandas(lambda batches: _repeats(batches, min_bytes),
+                                     "digest binary, `from` int, `to` int, least long"))
+    return rows.mapInPandas(places, "id long, start int, digest binary").join(parts, "digest") \
+               .where(F.col("id") > F.col("least")) \
                .select("id", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")) \
                .groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
-def _digest(column: str):
-    @pandas_udf("binary")
-    def digest(values: pd.Series) -> pd.Series:
-        return values.map(xxhash.xxh3_128_digest)
-
-    return digest(column)
-
-
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 50) -> DataFrame:
     """One row per document: ``(<id_col>, n_bytes, n_removed, n_spans, kept)``.
 
