@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsloom.session import maybe_broadcast
-
 # Arrival priority of source types within one batch: earlier wins.
 SOURCE_PRIORITY = ["rss", "newsapi", "twitter", "reddit", "scraping"]
 LEGACY_SOURCE_PRIORITY = ["rss", "twitter", "reddit", "scraping", "newsapi"]
@@ -53,10 +51,10 @@ def distinct_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 def unseen(items: DataFrame, ledger: DataFrame, key: str = "content_hash") -> DataFrame:
     """Items whose ``key`` is absent from the ledger (left anti join).
 
-    The ledger grows without bound, so it is joined by shuffle; adaptive
-    execution splits a hot key on the item side.
+    Both sides enter the join as they are, repeated ledger keys included, so
+    that adaptive execution can split the items of a very common key.
     """
-    return items.join(ledger.select(key).dropDuplicates([key]), key, "left_anti")
+    return items.join(ledger.select(key), key, "left_anti")
 
 
 def mark_seen(items: DataFrame, ledger: DataFrame, key: str = "content_hash") -> DataFrame:
@@ -64,7 +62,3 @@ def mark_seen(items: DataFrame, ledger: DataFrame, key: str = "content_hash") ->
     known = ledger.select(key).dropDuplicates([key]).withColumn("seen", F.lit(True))
     return items.join(known, key, "left").withColumn("seen", F.coalesce(F.col("seen"), F.lit(False)))
 
-
-def small_side(df: DataFrame) -> DataFrame:
-    """Broadcast hint for a side proven small, else the side unchanged."""
-    return maybe_broadcast(df)

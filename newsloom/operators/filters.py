@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.session import maybe_broadcast
-
 # Link fragments that mark navigation rather than a story.
 LINK_BLOCKLIST = ["#", "javascript:", "mailto:"]
 
 
 def with_cutoff(items: DataFrame, runs: DataFrame) -> DataFrame:
-    """Attach each item's look-back cutoff: its fetch time minus the run's ``hours_back``.
-
-    The run log is small and grows slowly; it is broadcast only behind a
-    row-count check.
-    """
+    """Attach each item's look-back cutoff: its fetch time minus the run's ``hours_back``."""
     r = runs.select("run_id", "hours_back")
-    out = items.join(maybe_broadcast(r), "run_id", "left")
+    out = items.join(r, "run_id", "left")
     return out.withColumn("cutoff", F.col("fetched_at") - F.make_dt_interval(hours=F.col("hours_back")))
 
 
@@ -57,80 +51,38 @@ def link_blocklist_filter(df: DataFrame, col: str = "link", blocklist=LINK_BLOCK
     return df.where(F.col(col).isNull() | ~bad)
 
 
-def _quoted(term: str) -> str:
-    """Java-regex literal for ``term``."""
-    return r"\Q" + term.replace(r"\E", r"\E\\E\Q") + r"\E"
-
-
-def term_match_pattern(term: str) -> str:
-    """Whole-word, case-folded pattern for a search term."""
-    return r"(?<![\p{L}\p{M}])" + _quoted(term.lower()) + r"(?![\p{L}\p{M}])"
+LETTER_RUN = r"[\p{L}\p{M}]+"
 
 
-# Largest term list compiled into one expression; longer lists are joined.
-MAX_INLINE_TERMS = 2_000
-LETTER_RUN = r"[\p{L}\p{M}]+"
+def _grams(parts, size: Column, joined) -> Column:
+    """Every run of ``size`` consecutive parts; ``joined(i)`` is the run that starts at the 1-based part ``i``."""
+    return F.when(parts >= size, F.transform(F.sequence(F.lit(1), parts - size + 1), joined)) \
+            .otherwise(F.array().cast("array<string>"))
 
 
-def query_term_filter(posts: DataFrame, terms: DataFrame, langs=("en", "fr"),
-                      max_inline: int = MAX_INLINE_TERMS) -> DataFrame:
+def query_term_filter(posts: DataFrame, terms: DataFrame, langs=("en", "fr")) -> DataFrame:
     """One row per (term, original post in ``langs``) whose text holds the term as whole words.
 
     Matching is case-insensitive and bounded by non-letters or the ends of
-    the text.  A term list of at most ``max_inline`` terms (checked) is
-    compiled into one per-post expression, so posts never shuffle.  A longer
-    list is matched by an equi-join: each post offers its word n-grams (up to
-    the longest term's word count), each term its own words, and every
-    candidate pair is then checked with the exact whole-word pattern.
+    the text.  A whole-word match lines the words of a term up with
+    consecutive words of the text, so posts and terms meet in an equi-join on
+    those words, and each meeting is checked exactly.  A term without any
+    letter meets the stretches of text of its own length.
     """
-    p = posts.where(F.col("is_original") & F.col("lang").isin(*langs))
-    text = F.lower(F.coalesce(F.col("text"), F.lit("")))
-    small = terms.select("term_id", "term").limit(max_inline + 1).collect()
-    if len(small) <= max_inline:
-        return _match_inline(p, small, text)
-    return _match_by_word_grams(p, terms, text, max_inline)
-
-
-def _match_inline(p: DataFrame, terms: list, text) -> DataFrame:
-    hits = [F.when(F.regexp(text, F.lit(term_match_pattern(r["term"]))), F.lit(r["term_id"]).cast("long"))
-            for r in terms]
-    if not hits:
-        return p.withColumn("term_id", F.lit(None).cast("long")).limit(0)
-    matched = F.filter(F.array(*hits), lambda x: x.isNotNull())
-    return p.withColumn("term_id", F.explode(matched))
-
-
-def _word_grams(words: str, max_n: int):
-    """Distinct space-joined runs of 1 to ``max_n`` consecutive words of an array column."""
-    def run_of(n):
-        return lambda i: F.array_join(F.slice(words, i, n), " ")
-
-    per_n = [F.when(F.size(words) >= n, F.transform(F.sequence(F.lit(1), F.size(words) - n + 1), run_of(n)))
-             .otherwise(F.array().cast("array<string>")) for n in range(1, max_n + 1)]
-    return F.array_distinct(F.flatten(F.array(*per_n)))
-
-
-def _match_by_word_grams(p: DataFrame, terms: DataFrame, text, max_inline: int) -> DataFrame:
-    t = terms.select("term_id", "term", F.lower("term").alias("_term")) \
-             .withColumn("_words", F.regexp_extract_all("_term", F.lit(LETTER_RUN), F.lit(0)))
-    # A whole-word match of a term lines its words up with consecutive words
-    # of the text, so the words are a complete candidate key.
-    keyed = t.where(F.size("_words") > 0).select("term_id", "_term", F.array_join("_words", " ").alias("_gram"))
-    max_n = keyed.agg(F.max(F.size(F.split("_gram", " ")))).first()[0] or 0
-    out = None
-    if max_n:
-        posts = p.withColumn("_text", text).withColumn("_pw", F.regexp_extract_all("_text", F.lit(LETTER_RUN),
-                                                                                    F.lit(0)))
-        offered = posts.withColumn("_gram", F.explode(_word_grams("_pw", max_n))).drop("_pw")
-        pattern = F.concat(F.lit(r"(?<![\p{L}\p{M}])\Q"), F.col("_term"), F.lit(r"\E(?![\p{L}\p{M}])"))
-        out = offered.join(maybe_broadcast(keyed), "_gram").where(F.regexp("_text", pattern)) \
-                     .drop("_gram", "_text", "_term")
-    # Terms without any letter cannot be keyed by words; they are few and
-    # matched by expression (checked against ``max_inline``).
-    letterless = t.where(F.size("_words") == 0).select("term_id", "term").limit(max_inline + 1).collect()
-    if len(letterless) > max_inline:
-        raise ValueError(f"more than {max_inline} search terms without letters")
-    if letterless or out is None:
-        inline = _match_inline(p, letterless, text)
-        out = inline if out is None else out.unionByName(inline)
-    return out
+    p = posts.where(F.col("is_original") & F.col("lang").isin(*langs)) \
+             .withColumn("_text", F.lower(F.coalesce(F.col("text"), F.lit(""))))
+    t = terms.select("term_id", F.lower("term").alias("_term"), F.regexp_extract_all(F.lower("term"), F.lit(LETTER_RUN),
+                                                                                     F.lit(0)).alias("_words"))
+    keyed = t.select("term_id", "_term", F.size("_words").alias("_n"),
+                     F.when(F.size("_words") > 0, F.array_join("_words", " ")).otherwise(F.col("_term")).alias("_gram"))
+    # Only run lengths that some term has are looked for: one small row, whatever the number of terms.
+    sizes = keyed.agg(F.collect_set(F.when(F.col("_n") > 0, F.col("_n"))),
+                      F.collect_set(F.when(F.col("_n") == 0, F.char_length("_term")))).first()
+    offered = p.withColumn("_pw", F.regexp_extract_all("_text", F.lit(LETTER_RUN), F.lit(0)))
+    runs = [_grams(F.size("_pw"), F.lit(n), lambda i: F.array_join(F.slice("_pw", i, F.lit(n)), " ")) for n in sizes[0]]
+    runs += [_grams(F.char_length("_text"), F.lit(n), lambda i: F.substring("_text", i, F.lit(n))) for n in sizes[1]]
+    grams = F.array_distinct(F.concat(F.array().cast("array<string>"), *runs))
+    quoted = F.concat(F.lit(r"\Q"), F.replace("_term", F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{M}])"), quoted, F.lit(r"(?![\p{L}\p{M}])"))
+    return offered.withColumn("_gram", F.explode(grams)).join(keyed, "_gram").where(F.regexp("_text", pattern)) \
+                  .select(*posts.columns, "term_id")

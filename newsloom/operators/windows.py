@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.session import maybe_broadcast
-
 BATCH_FILE_PATTERN = r"^all_sources_(\d{4}-\d{2}-\d{2})(?:_(\d{2})(\d{2}))?\.(?:csv|json)$"
 
 
@@ -42,7 +40,7 @@ def latest_batch_per_source(landed: DataFrame, day) -> DataFrame:
     batches = stamped.groupBy("source_type", "file_name").agg(F.max("_stamp").alias("_stamp"))
     latest = batches.groupBy("source_type").agg(F.max(F.struct("_stamp", "file_name")).alias("w")) \
                     .select("source_type", F.col("w.file_name").alias("file_name"))
-    return stamped.drop("_stamp").join(maybe_broadcast(latest), ["source_type", "file_name"], "left_semi") \
+    return stamped.drop("_stamp").join(latest, ["source_type", "file_name"], "left_semi") \
                   .select(*landed.columns)
 
 

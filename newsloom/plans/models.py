@@ -15,7 +15,7 @@ import os
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression, OneVsRest,
                                        RandomForestClassifier)
-from pyspark.ml.feature import CountVectorizer, IDF
+from pyspark.ml.feature import HashingTF, IDF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,9 +66,9 @@ def labelled_rows(landed: DataFrame) -> tuple[DataFrame, list[str]]:
     return with_label(rows, classes), classes
 
 
-def feature_stages(vocab_size: int = 5000, min_df: float = 2.0):
-    return [CountVectorizer(inputCol="words", outputCol="tf", vocabSize=vocab_size, minDF=min_df),
-            IDF(inputCol="tf", outputCol="features")]
+def feature_stages(width: int = 1 << 13):
+    """TF-IDF vectors of a fixed width in which every term counts, hashed to a place."""
+    return [HashingTF(inputCol="words", outputCol="tf", numFeatures=width), IDF(inputCol="tf", outputCol="features")]
 
 
 def estimator(kind: str, seed: int = 42):

@@ -12,8 +12,7 @@ all pairs:
    grams of each (``m`` the set size).  Candidates come from an equi-join on
    those prefix grams, which are rare by construction, plus a size filter.
 3. Every candidate is verified with the exact intersection size.
-4. Components come from iterative min-label propagation over the verified
-   links, with the lineage cut by a checkpoint each round.
+4. Groups are the connected components of the verified links.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions import text as TX
 from newsloom.operators.articles import project_articles, with_fingerprint
+from newsloom.operators.components import connected_components
 from newsloom.operators.dedup import first_wins
 from newsloom.session import cut_lineage
 from newsloom.sources import tables
@@ -42,28 +42,6 @@ def char_grams(col, n: int = 5):
     return F.when(F.char_length(s) >= n, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Min-label propagation: ``nodes(node, label)``, ``edges(src, dst)`` -> ``(node, label)``.
-
-    Each round every node takes the smallest label among itself and its
-    neighbours; it stops when no label changes.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = cut_lineage(both.distinct())
-    labels = cut_lineage(nodes.select("node", "label"))
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src") \
-                     .select(F.col("dst").alias("node"), "label")
-        new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node") \
-                     .where(F.col("label") < F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
 def similar_groups(docs: DataFrame, threshold: float = 0.8, n: int = 5) -> DataFrame:
     """``docs(content_hash, title)`` -> ``(content_hash, group_id, size)`` for groups of 2 or more."""
     t = Fraction(threshold).limit_denominator(10_000)
@@ -100,8 +78,11 @@ def similar_groups(docs: DataFrame, threshold: float = 0.8, n: int = 5) -> DataF
               .withColumn("inter", F.size(F.array_intersect("ga", "gb")))
     edges = ver.where(F.col("inter") * (num + den) >= F.lit(num) * (F.col("ma") + F.col("mb"))).select("src", "dst")
     # 4. components over set nodes, then back to documents
-    comp = connected_components(sets.select(F.col("set_key").alias("node"), "label"), edges)
-    doc_group = g.select("content_hash", "set_key").join(comp.withColumnRenamed("node", "set_key"), "set_key")
+    comp = sets.select("set_key", "label").join(connected_components(edges).withColumnRenamed("node", "set_key"), "set_key", "left") \
+               .select("set_key", "label", F.coalesce("component", "set_key").alias("component"))
+    least = comp.groupBy("component").agg(F.min("label").alias("label"))
+    comp = comp.select("set_key", "component").join(least, "component").select("set_key", "label")
+    doc_group = g.select("content_hash", "set_key").join(comp, "set_key")
     sizes = doc_group.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return doc_group.join(sizes, "label").where(F.col("size") >= 2) \
                     .select("content_hash", F.col("label").alias("group_id"), F.col("size").cast("long").alias("size"))

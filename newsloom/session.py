@@ -1,4 +1,4 @@
-"""Session helpers: recommended settings, shared work folders, size checks."""
+"""Session helpers: recommended settings, shared work folders, lineage cuts."""
 
 from __future__ import annotations
 
@@ -33,15 +33,6 @@ CLUSTER_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
 }
 
-# Upper bound, in bytes of the optimizer's size estimate, for a side that
-# may be broadcast to every executor.
-BROADCAST_BYTES_LIMIT = 64 * 1024 * 1024
-
-# Logical operators whose output can hold more rows than their input; below
-# them the optimizer's size estimate is no upper bound.
-_ROW_MULTIPLYING = ("Generate", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas",
-                    "FlatMapCoGroupsInPandas", "PythonUDTF", "MapPartitions")
-
 
 def build_session(master: str | None = None, app_name: str = "newsloom",
                   extra_conf: dict | None = None, cluster: bool = False) -> SparkSession:
@@ -96,40 +87,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root.rstrip("/"), "newsloom", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def size_bound(df: DataFrame) -> int | None:
-    """An upper bound on the bytes of ``df`` from the optimizer, without running it.
-
-    The estimate of scans, filters, projections, aggregations, unions and
-    joins never falls below the real size; below an operator that can
-    multiply rows (explode, Python map stages) it can, and then there is
-    no bound (``None``).
-    """
-    plan = df._jdf.queryExecution().optimizedPlan()
-    tree = plan.toString()
-    if any(f"{name} " in tree or f"{name}[" in tree or f"{name}(" in tree for name in _ROW_MULTIPLYING):
-        return None
-    return int(plan.stats().sizeInBytes())
-
-
-def fits_broadcast(df: DataFrame, limit: int = BROADCAST_BYTES_LIMIT) -> bool:
-    """True when ``df`` is proven to hold at most ``limit`` bytes."""
-    bound = size_bound(df)
-    return bound is not None and bound <= limit
-
-
-def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_BYTES_LIMIT) -> DataFrame:
-    """Hint a broadcast only for a side proven to hold at most ``limit`` bytes.
-
-    The proof is the optimizer's size bound, so no job runs to decide.
-    Without a proof the join is planned as a shuffle join, and adaptive
-    execution still switches it to a broadcast at run time when the
-    measured shuffle output is small.
-    """
-    from pyspark.sql import functions as F
-
-    return F.broadcast(df) if fits_broadcast(df, limit) else df
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -109,6 +109,8 @@ def read_csv_batches(spark: SparkSession, folder: str, tokens=NULL_TOKENS, heade
                                      for c in LANDED_DATA_COLUMNS])
 
 
+# Stands for an empty string, which CSV cannot tell from a missing value on reading.
+EMPTY = "\u0001empty\u0001"
 CSV_WRITE_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
                      "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
 
@@ -120,8 +122,11 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a folder written by :func:`write_csv`."""
-    return (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
+    rows = (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
+            .option("emptyValue", EMPTY)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return rows.select(*[F.when(F.col(f.name) != EMPTY, F.col(f.name)).when(F.col(f.name).isNotNull(), "").alias(f.name)
+                         if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
 
 
 def write_json(df: DataFrame, path: str) -> None:

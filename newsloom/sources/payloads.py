@@ -361,14 +361,12 @@ def source_catalog(payloads: DataFrame, feed_sources: DataFrame) -> DataFrame:
     join never multiplies payloads.  The catalog is reduced to one row per
     URL before the join.
     """
-    from newsloom.session import maybe_broadcast
-
     cat = (feed_sources.groupBy("url")
            .agg(F.min(F.struct("source", "source_type")).alias("c"))
            .select("url", F.col("c.source").alias("catalog_source"),
                    F.col("c.source_type").alias("catalog_source_type")))
     p = payloads.select("payload_id", "url").dropDuplicates(["payload_id"])
-    return p.join(maybe_broadcast(cat), "url", "left").select(
+    return p.join(cat, "url", "left").select(
         "payload_id", "url", "catalog_source", "catalog_source_type")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from newsloom.operators.articles import project_articles, with_fingerprint
 from newsloom.operators.dedup import first_wins
-from newsloom.session import maybe_broadcast, work_dir
+from newsloom.session import work_dir
 from newsloom.sources import tables
 from newsloom.streaming.ingest import _exists, payload_stream, read_or_empty
 
@@ -36,7 +36,7 @@ class FirstEmissionWriter:
         path = os.path.join(self.out_dir, "emitted")
         if _exists(spark, path):
             prior = spark.read.parquet(path).where(F.col("batch_id") < batch_id).select("content_hash")
-            prior = prior.join(maybe_broadcast(first.select("content_hash")), "content_hash", "left_semi")
+            prior = prior.join(first.select("content_hash"), "content_hash", "left_semi")
             first = first.join(prior, "content_hash", "left_anti")
         first.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 

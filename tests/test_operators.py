@@ -137,21 +137,19 @@ def test_query_terms_whole_words(spark):
     assert got == [(1, 0), (1, 1), (9, 5)]
 
 
-def test_term_join_equals_inline_terms(spark):
-    from newsloom.sources import tables
-    from tests.conftest import sf_dir
-
-    for sf in ["0.01", "odd"]:
-        posts = P.social_posts(tables.payloads(spark, sf_dir(sf)))
-        terms = tables.search_terms(spark, sf_dir(sf))
-        cols = ["term_id", "payload_id", "item_pos"]
-        inline = query_term_filter(posts, terms).select(*cols)
-        joined = query_term_filter(posts, terms, max_inline=1).select(*cols)
-        assert inline.count() > 0
-        assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
-
-
-def test_term_join_handles_letterless_and_multiword_terms(spark):
+def test_thousands_of_terms_match_as_written(spark):
+    # Made-up posts and terms; some hold regular-expression marks.
+    words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for i in range(2_500)]
+    terms = [(i, w) for i, w in enumerate(words)] + [(9_000, r"c\E d"), (9_001, "50%"), (9_002, "a.b")]
+    posts = [(1, i, f"Say {words[i].upper()}, then {words[i + 1]}x.", "en", True) for i in range(0, 2_400, 7)]
+    posts += [(2, 0, r"is c\E d fine", "en", True), (2, 1, "up 50%!", "fr", True), (2, 2, "a.b acb", "en", True)]
+    got = query_term_filter(spark.createDataFrame(posts, "payload_id long, item_pos int, text string, lang string, is_original boolean"),
+                            spark.createDataFrame(terms, "term_id long, term string"))
+    assert sorted((r.payload_id, r.item_pos, r.term_id) for r in got.collect()) == sorted(
+        [(1, i, i) for i in range(0, 2_400, 7)] + [(2, 0, 9_000), (2, 1, 9_001), (2, 2, 9_002)])
+
+
+def test_letterless_and_multiword_terms(spark):
     # Made-up posts and terms for the test.
     posts = spark.createDataFrame([
         (1, 0, "New York votes in 2025, NEW-YORK too", True, "en"),
@@ -163,6 +161,4 @@ def test_term_join_handles_letterless_and_multiword_terms(spark):
     terms = spark.createDataFrame([(1, "new york"), (2, "2025"), (3, "ÉLECTION"), (4, "york votes in")],
                                   "term_id long, term string")
     cols = ["term_id", "payload_id", "item_pos"]
-    inline = sorted(tuple(r) for r in query_term_filter(posts, terms).select(*cols).collect())
-    joined = sorted(tuple(r) for r in query_term_filter(posts, terms, max_inline=1).select(*cols).collect())
-    assert inline == joined == [(1, 1, 0), (2, 1, 0), (2, 2, 0), (3, 2, 0), (4, 1, 0)]
+    assert sorted(tuple(r) for r in query_term_filter(posts, terms).select(*cols).collect()) == [(1, 1, 0), (2, 1, 0), (2, 2, 0), (3, 2, 0), (4, 1, 0)]
