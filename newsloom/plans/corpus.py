@@ -237,7 +237,7 @@ def latest_batch_per_source(spark: SparkSession, tables_dir: str, day=None) -> D
 
 def article_table(landed: DataFrame, ledger: DataFrame) -> DataFrame:
     """Clean, folded and labelled articles: one per fingerprint, with ``seen``."""
-    arts = with_fingerprint(fold_articles(null_tokens_to_null(landed)))
+    arts = with_fingerprint(null_tokens_to_null(fold_articles(landed)))
     first = arts.groupBy("content_hash").agg(F.min(F.struct(
         "file_name", priority_rank("source_type").alias("_p"), "row_in_file", "source_type", "title", "url",
         "published_raw", "summary", "category")).alias("w")).select("content_hash", "w.*")

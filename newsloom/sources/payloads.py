@@ -329,20 +329,14 @@ def page_headlines(payloads: DataFrame, levels=("h1", "h2", "h3"), limit: int =
     return heads.where(F.char_length("title").between(min_len, max_len))
 
 
-def quarantine_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per rejected payload with the first reason that applies.
-
-    Reasons in order: ``http`` (status not 200), ``empty`` (null or empty
-    body), ``api_status`` (an API body whose status is not ``ok``) and
-    ``malformed`` (a body that does not parse as its source type's format).
-    HTML pages are never malformed.
-    """
+def reject_reason() -> Column:
+    """Why a payload is rejected, null when it is not; see :func:`quarantine_payloads`."""
     st = F.col("source_type")
     body = F.col("body")
     xml_bad = F.from_xml(body, f"x string, {CORRUPT} string", XML_OPTIONS)[CORRUPT].isNotNull()
     api = F.from_json(body, f"status string, {CORRUPT} string", JSON_OPTIONS)
     json_bad = F.from_json(body, f"x string, {CORRUPT} string", JSON_OPTIONS)[CORRUPT].isNotNull()
-    reason = (
+    return (
         F.when(F.col("http_status") != 200, F.lit("http"))
         .when(body.isNull() | (body == ""), F.lit("empty"))
         .when((st == "newsapi") & api[CORRUPT].isNull() & (F.coalesce(api["status"], F.lit("")) != "ok"),
@@ -350,7 +344,17 @@ def quarantine_payloads(payloads: DataFrame) -> DataFrame:
         .when((st == "rss") & xml_bad, F.lit("malformed"))
         .when(st.isin("newsapi", "reddit", "twitter") & json_bad, F.lit("malformed"))
     )
-    rejects = payloads.select("payload_id", "run_id", "source_type", "source", reason.alias("reason"))
+
+
+def quarantine_payloads(payloads: DataFrame) -> DataFrame:
+    """One row per rejected payload with the first reason that applies.
+
+    Reasons in order: ``http`` (status not 200), ``empty`` (null or empty
+    body), ``api_status`` (an API body whose status is not ``ok``) and
+    ``malformed`` (a body that does not parse as its source type's format).
+    HTML pages are never malformed.
+    """
+    rejects = payloads.select("payload_id", "run_id", "source_type", "source", reject_reason().alias("reason"))
     return rejects.where(F.col("reason").isNotNull()).dropDuplicates(["payload_id"])
 
 
