@@ -16,7 +16,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from functools import lru_cache
+from collections.abc import Iterator
 from hashlib import sha256
 
 import duckdb
@@ -35,9 +35,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LONG_PIECE = 128
 #: Pieces contracted by one query, and encoded pieces a task remembers.
 PIECES_PER_QUERY = 50_000
-PIECES_KEPT = 400_000
+PIECES_KEPT = 150_000
 #: Characters of text whose pieces, ids and bytes a task handles at a time, beyond a single longer text.
-CHARS_AT_ONCE = 4_000_000
+CHARS_AT_ONCE = 2_000_000
 
 CONTRACT = """
     WITH RECURSIVE words AS (
@@ -186,9 +186,16 @@ def _cut(joined, offsets: np.ndarray) -> list:
     return [joined[a:b] for a, b in zip(edges, edges[1:])]
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str, pattern: str, ranks: Broadcast) -> ByteBPE:
-    return ByteBPE(ranks.value, pattern)
+class _PerTask:
+    """Builds the tokenizer in the task that first asks for it; it goes when the task ends."""
+
+    def __init__(self, ranks: Broadcast, pattern: str):
+        self.ranks, self.pattern, self.built = ranks, pattern, None
+
+    def __call__(self) -> ByteBPE:
+        if self.built is None:
+            self.built = ByteBPE(self.ranks.value, self.pattern)
+        return self.built
 
 
 class TokenizerColumns:
@@ -199,17 +206,20 @@ class TokenizerColumns:
         ship_package(spark)
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
         ranks = spark.sparkContext.broadcast(read_ranks(path))
-        self._bpe = lambda: _tokenizer(path, pattern, ranks)
+        self._bpe = _PerTask(ranks, pattern)
 
     def encode(self, text) -> Column:
         """``array<int>`` of token ids; null and empty texts have none."""
         bpe = self._bpe
 
         @arrow_udf("array<int>")
-        def encode(texts: pa.Array) -> pa.Array:
-            ids = bpe().encode(texts.to_pylist())
-            offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), dtype="<i4"))
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                # Ids leave the task a few texts at a time.
+                for at in range(0, len(texts), 500):
+                    ids = bpe().encode(texts[at:at + 500].to_pylist())
+                    offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
+                    yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), dtype="<i4"))
 
         return encode(text)
 

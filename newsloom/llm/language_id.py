@@ -28,6 +28,8 @@ from newsloom.session import ship_package
 UNDETERMINED = "und"
 #: Characters walked in one go; a phrase ends where a block does.
 BLOCK = 1024
+#: Texts normalised and walked together.
+TEXTS = 1000
 #: Everything in ASCII but letters separates words.
 _SEPARATORS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -124,8 +126,8 @@ def entropies(texts: list[bytes], counters: list[PhraseCounter]) -> np.ndarray:
     starts = (np.cumsum(sizes) - sizes)[owner] + place * BLOCK
     out = np.zeros((len(texts), len(counters)))
     # Some thousand blocks at a time keep the working set in the cache.
-    for at in range(0, len(order), 8192):
-        chosen = order[at:at + 8192]
+    for at in range(0, len(order), 4096):
+        chosen = order[at:at + 4096]
         chars = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(joined, BLOCK)[starts[chosen]].T)
         for k, counter in enumerate(counters):
             np.add.at(out[:, k], owner[chosen], counter.phrases(chars, lengths[chosen]))
@@ -171,15 +173,18 @@ def predict_language(docs: DataFrame, samples: dict[str, bytes], text_col: str =
         counters = [PhraseCounter(sample) for _, sample in shared.value]
         for texts in batches:
             out = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "bits": np.nan}, index=range(len(texts)))
-            ready = [normalise(t) for t in texts]
-            known = np.array([i for i, t in enumerate(ready) if t], dtype=np.int64)
-            if len(known) and len(names):
+            for at in range(0, len(texts) if len(names) else 0, TEXTS):
+                ready = [normalise(t) for t in texts.iloc[at:at + TEXTS]]
+                known = np.flatnonzero([len(t) > 0 for t in ready])
+                if not len(known):
+                    continue
                 cost = entropies([ready[i] for i in known], counters)
                 ranked = np.sort(cost, axis=1)
                 second = ranked[:, 1] if len(names) > 1 else ranked[:, 0]
-                out.loc[known, "lang_pred"] = names[cost.argmin(axis=1)]
-                out.loc[known, "score"] = second / (ranked[:, 0] + second)
-                out.loc[known, "bits"] = ranked[:, 0]
+                out.loc[at + known, "lang_pred"] = names[cost.argmin(axis=1)]
+                out.loc[at + known, "score"] = second / (ranked[:, 0] + second)
+                out.loc[at + known, "bits"] = ranked[:, 0]
             yield out
 
-    return predict(F.col(text_col))
+    # Called non-deterministic so that a filter on the result does not make Spark predict twice.
+    return predict.asNondeterministic()(F.col(text_col))
