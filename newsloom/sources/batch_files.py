@@ -14,40 +14,40 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsloom.operators.articles import NULL_TOKENS, null_tokens_to_null
+from newsloom.session import cut_lineage
 from newsloom.sources.tables import LANDED_DATA_COLUMNS, LANDED_LONG_COLUMNS
 
 CORRUPT = "_corrupt_record"
 
 
-def wide_schema(with_corrupt: bool = False) -> T.StructType:
+def wide_schema() -> T.StructType:
     """Schema of a merged batch row: strings, with four long counts."""
-    fields = [T.StructField(c, T.LongType() if c in LANDED_LONG_COLUMNS else T.StringType())
-              for c in LANDED_DATA_COLUMNS]
-    if with_corrupt:
-        fields.append(T.StructField(CORRUPT, T.StringType()))
-    return T.StructType(fields)
+    return T.StructType([T.StructField(c, T.LongType() if c in LANDED_LONG_COLUMNS else T.StringType())
+                         for c in LANDED_DATA_COLUMNS])
 
 
-def read_json_batches(spark: SparkSession, root: str, day: str) -> tuple[DataFrame, DataFrame]:
+def read_json_batches(spark: SparkSession, root: str, day: str, report: str) -> DataFrame:
     """Rows of one day's JSON-array batch files from every source folder under ``root``.
 
-    Returns ``(rows, skipped)``: rows carry ``source_file``; ``skipped``
-    lists the files that could not be parsed and yielded no rows.  Parsing
-    is ``PERMISSIVE``, so one broken file never stops the read.
+    Rows carry ``source_file``.  A file that cannot be parsed yields no rows
+    and is listed in a Parquet table written to ``report``.  Values are read
+    as text and counts converted one by one, so a count of another type is
+    null and costs no row.
     """
-    df = (spark.read.schema(wide_schema(True))
-          .option("multiLine", True).option("mode", "PERMISSIVE")
-          .option("columnNameOfCorruptRecord", CORRUPT)
-          .option("recursiveFileLookup", True)
-          .option("pathGlobFilter", f"all_sources_{day}*.json")
-          .json(root)
-          .withColumn("source_file", F.col("_metadata.file_name"))
-          .withColumn("source_path", F.col("_metadata.file_path")))
-    df = df.withColumn("_bad", F.col(CORRUPT).isNotNull())
-    df = df.cache()
-    rows = df.where(~F.col("_bad")).select("source_file", *LANDED_DATA_COLUMNS)
-    skipped = df.where("_bad").select("source_file", "source_path").distinct()
-    return rows, skipped
+    text = T.StructType([T.StructField(c, T.StringType()) for c in [*LANDED_DATA_COLUMNS, CORRUPT]])
+    read = (spark.read.schema(text)
+            .option("multiLine", True).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", CORRUPT)
+            .option("recursiveFileLookup", True)
+            .option("pathGlobFilter", f"all_sources_{day}*.json")
+            .json(root)
+            .select("*", F.col("_metadata.file_name").alias("source_file"), F.col("_metadata.file_path").alias("source_path")))
+    # The marks of unreadable files can only be asked for once the rows are stored.
+    read = cut_lineage(read)
+    read.where(F.col(CORRUPT).isNotNull()).select("source_file", "source_path").distinct() \
+        .write.mode("errorifexists").parquet(report)
+    return read.where(F.col(CORRUPT).isNull()).select(
+        "source_file", *[F.col(c).try_cast("long").alias(c) if c in LANDED_LONG_COLUMNS else c for c in LANDED_DATA_COLUMNS])
 
 
 def _first_line(spark: SparkSession, path: str) -> str:
