@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from newsloom.llm import byte_bpe, chat_format, decontamination, embedding_dedup
 from newsloom.llm import language_id as language
 from newsloom.llm import line_dedup as line_dedup_operator
+from newsloom.llm import pseudonyms
 from newsloom.llm import repeated_text as repeated_text_operator
 from newsloom.llm import simhash, toxicity
 
@@ -83,3 +84,10 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes of every document that repeat 50-byte strings of earlier ones, and a digest of the rest."""
     kept = repeated_text_operator.without_repeats(table(spark, tables_dir, "documents"), min_bytes=50)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: bytes = b"replace this key") -> DataFrame:
+    """Every document with personal data replaced by pseudonyms under ``key``, and how many there are."""
+    docs = table(spark, tables_dir, "documents")
+    return docs.select("doc_id", pseudonyms.pseudonymised(spark, F.col("text"), key).alias("p")) \
+               .select("doc_id", "p.text", F.size("p.kinds").cast("long").alias("n_replaced"), "p.kinds")
