@@ -35,9 +35,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LONG_PIECE = 128
 #: Pieces contracted by one query, and encoded pieces a task remembers.
 PIECES_PER_QUERY = 50_000
-PIECES_KEPT = 150_000
+PIECES_KEPT = 500_000
 #: Characters of text whose pieces, ids and bytes a task handles at a time, beyond a single longer text.
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 4_000_000
 
 CONTRACT = """
     WITH RECURSIVE words AS (
@@ -83,6 +83,7 @@ class ByteBPE:
         self.merges = {(a, b): rank for a, b, rank in pairs}
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.db = duckdb.connect(config={"threads": 1, "temp_directory": "", "memory_limit": "600MB"})
         first, second, merged = (np.array(x, dtype=np.int32) for x in zip(*pairs)) if pairs else [np.empty(0, np.int32)] * 3
         self._table("merges", pa.table({"first": first, "second": second, "merged": merged}))
@@ -133,12 +134,16 @@ class ByteBPE:
         return np.array([x for x in ids if x >= 0], dtype="<i4").tobytes()
 
     def _learn(self, pieces: set[str]) -> None:
-        if len(self.known) + len(pieces) > PIECES_KEPT:
-            self.known.clear()
+        if len(self.known) > PIECES_KEPT // 2:
+            # Pieces still in use come back from the older half; the rest are forgotten.
+            self.older, self.known = self.known, {}
         waiting = []
         for piece in pieces:
             if piece in self.known:
                 continue
+            if piece in self.older:
+                self.known[piece] = self.older[piece]
+                continue
             raw = piece.encode("utf-8", "replace")
             if raw in self.ranks:
                 self.known[piece] = self.ranks[raw].to_bytes(4, "little")
