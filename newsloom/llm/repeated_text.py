@@ -8,7 +8,10 @@ passages meet:
    which depends on nothing but the window.  Neighbouring windows mostly have
    the same key and travel together as one strip of text.
 2. Keys found in one document only can hold no repeat.  The others are marked
-   in a bitmap of fixed size; a wrong mark costs time, never a result.
+   in a bitmap of fixed size; a wrong mark costs time, never a result.  A
+   second bitmap marks the keys that very many different strips have, as around
+   a common phrase.  Those strips are broken into single windows, each with a
+   key of its own, so that no task gets them all.
 3. Equal strips are merged into one with its first document.  The strips of a
    task become a suffix array with common-prefix lengths.  A stack scan walks
    the tree of its intervals and reports each maximal repeat, one that cannot
@@ -20,7 +23,7 @@ passages meet:
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,23 +37,30 @@ from newsloom.session import cut_lineage, ship_package
 Q = 16
 #: Windows in a strip at most, which bounds the suffixes that are sorted.
 STRIP = 64
-#: Bits in the bitmap of keys that several documents have: 32 MB, whatever the size of the corpus.
+#: One in so many different strips marks its key as crowded, whatever else has the key.  Ten times as many
+#: strips of one key fit into a task, and hardly ever stay together.
+CROWD = 4096
+#: Bits in each bitmap of keys: 32 MB, whatever the size of the corpus.
 MARKS = 1 << 28
-#: 64-bit words of the bitmap that one task puts together.
+#: 64-bit words of the bitmaps that one task puts together.
 PAGE = 1 << 14
 #: Bytes of strips in one suffix array, unless a single key has more.
 TOGETHER = 1_000_000
 
 
-def strips(data: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(key, start, end)`` of the strips that hold all windows of ``min_bytes`` between them."""
+def strips(data: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(key, start, end, crowd)`` of the strips that hold all windows of ``min_bytes`` between them.
+
+    ``crowd`` depends on the text of the strip alone and is true for one text in :data:`CROWD`.
+    """
     if len(data) < min_bytes:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
     raw = np.frombuffer(data, np.uint8)
     words = np.lib.stride_tricks.as_strided(raw[:8].view("<u8"), (len(raw) - 7,), (1,))
     least = words[:len(raw) - Q + 1] * np.uint64(0x9E3779B97F4A7C15) ^ words[Q - 8:] * np.uint64(0xC2B2AE3D27D4EB4F)
     least ^= least >> np.uint64(32)
     least *= np.uint64(0xD6E8FEB86659FD93)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(least)])
     width, reach = min_bytes - Q + 1, 1
     while 2 * reach <= width:
         least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
@@ -62,7 +72,9 @@ def strips(data: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     starts = np.repeat(edges, pieces) + nth * STRIP
     ends = np.append(starts[1:], len(least)) + min_bytes - 1
-    return least[starts].view(np.int64), starts, ends
+    whole = sums[ends - Q + 1] - sums[starts]
+    whole = (whole ^ whole >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+    return least[starts].view(np.int64), starts, ends, whole % np.uint64(CROWD) == 0
 
 
 def suffix_array(data: np.ndarray, left: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,25 +154,35 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _page(words: pd.DataFrame) -> pd.DataFrame:
-    """One page of the bitmap, compressed."""
-    marks = np.zeros(PAGE, "<i8")
-    marks[words["word"] % PAGE] = words["bits"]
+    """One page of both bitmaps, compressed."""
+    marks = np.zeros((2, PAGE), "<i8")
+    marks[:, words["word"] % PAGE] = words["shared"], words["crowded"]
     return pd.DataFrame({"page": [words["word"].iloc[0] // PAGE],
                          "marks": [zlib.compress(marks.tobytes(), 1)]})
 
 
 def _held_strips(batch: pd.DataFrame, min_bytes: int, marks: np.ndarray) -> pd.DataFrame:
-    """``(id, start, key, strip)`` of all strips with a marked key."""
+    """``(id, start, key, strip)`` of all strips with a marked key.
+
+    Those with a crowded key come as single windows, and these as digests
+    shorter than any text.
+    """
     ids, starts_, keys_, held = [], [], [], []
     for number, text in zip(batch["id"], batch["text"]):
         data = (text or "").encode("utf-8", "surrogatepass")
-        keys, starts, ends = strips(data, min_bytes)
+        keys, starts, ends, _ = strips(data, min_bytes)
         slot = _slots(keys)
-        chosen = np.flatnonzero(marks[slot >> 3] >> (slot & 7) & 1)
-        ids.append(np.full(len(chosen), number, np.int64))
-        starts_.append(starts[chosen])
-        keys_.append(keys[chosen])
+        shared, crowded = (marks[:, slot >> 3] >> (slot & 7) & 1).astype(bool)
+        chosen = np.flatnonzero(shared & ~crowded)
         held += [data[a:b] for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist())]
+        first, windows = starts[crowded], (ends - starts)[crowded] - min_bytes + 1
+        single = np.repeat(first - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
+        digests = [xxhash.xxh3_128_digest(data[a:a + min_bytes])[:Q - 1] for a in single.tolist()]
+        held += digests
+        ids.append(np.full(len(chosen) + len(single), number, np.int64))
+        starts_.append(np.concatenate([starts[chosen], single]))
+        keys_.append(np.concatenate([keys[chosen], np.array([int.from_bytes(d[:8], "little", signed=True) for d in digests],
+                                                            np.int64)]))
     return pd.DataFrame({"id": np.concatenate(ids), "start": np.concatenate(starts_), "key": np.concatenate(keys_),
                          "strip": pd.Series(held, dtype=object)})
 
@@ -178,8 +200,20 @@ def _slots(keys: np.ndarray) -> np.ndarray:
 def _repeats(batches: Iterator[pd.DataFrame], min_bytes: int) -> Iterator[pd.DataFrame]:
     """Parts of strips that a document has after another one; rows come sorted by key."""
 
-    def found(rows: pd.DataFrame) -> pd.DataFrame:
+    def found(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         rows = _merged_strips(rows)
+        single = rows["strip"].map(len) < Q
+        if single.any():
+            yield found_windows(rows[single])
+        if not single.all():
+            yield found_in_texts(rows[~single])
+
+    def found_windows(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows[rows["first"] < rows["last"]]
+        return pd.DataFrame({"digest": rows["strip"].map(xxhash.xxh3_128_digest), "from": 0, "to": min_bytes,
+                             "least": rows["first"]})
+
+    def found_in_texts(rows: pd.DataFrame) -> pd.DataFrame:
         texts, first = rows["strip"].tolist(), rows["first"].to_numpy()
         text, start, length, least = maximal_repeats(texts, first, min_bytes)
         # The first document of every window; runs with the same one become a span.
@@ -206,61 +240,78 @@ def _repeats(batches: Iterator[pd.DataFrame], min_bytes: int) -> Iterator[pd.Dat
             # The strips of the last key may go on in the next batch.
             whole = rows["key"] != rows["key"].iloc[-1]
             if whole.any():
-                yield found(rows[whole])
-            waiting = [rows[~whole]]
+                yield from found(rows[whole])
+            waiting = [_merged_strips(rows[~whole])]
             size = waiting[0]["strip"].map(len).sum()
     if waiting:
         rows = pd.concat(waiting, ignore_index=True)
         if len(rows):
-            yield found(rows)
+            yield from found(rows)
 
 
-def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 50) -> DataFrame:
-    """``(id, spans)``: the byte ranges of each document that repeat passages of earlier ones.
-
-    Covers every byte of every ``min_bytes`` long string that also starts in a
-    document with a smaller id.  Documents without such bytes have no row.
-    Rows without an id are not compared; ids are integers.
-    """
-    if min_bytes < Q:
-        raise ValueError(f"min_bytes must be at least {Q}")
-    spark = docs.sparkSession
-    ship_package(spark)
-    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+def marked_strips(rows: DataFrame, min_bytes: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A function from batches of ``(id, text)`` to their strips that may repeat in another document of ``rows``."""
 
     @pandas_udf("array<long>")
     def keys_of(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.unique(strips((t or "").encode("utf-8", "surrogatepass"), min_bytes)[0]) for t in texts],
-                         dtype=object)
-
-    shared = rows.select("id", F.explode(keys_of("text")).alias("key")).groupBy("key") \
-                 .agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    slot = F.col("key").bitwiseAND(F.lit(MARKS - 1))
-    words = shared.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")) \
-                  .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits"))
-    sent = spark.sparkContext.broadcast(
+        out = []
+        for text in texts:
+            keys, _, _, crowd = strips((text or "").encode("utf-8", "surrogatepass"), min_bytes)
+            # The sign tells whether the strip marks its key as crowded.
+            out.append(np.unique(np.where(crowd, keys | np.int64(-1 << 63), keys & np.int64((1 << 63) - 1))))
+        return pd.Series(out, dtype=object)
+
+    shared = rows.select("id", F.explode(keys_of("text")).alias("key")) \
+                 .select("id", F.col("key").bitwiseAND(F.lit((1 << 63) - 1)).alias("key"), (F.col("key") < 0).alias("crowd")) \
+                 .groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.max("crowd").alias("crowd")) \
+                 .where("first < last")
+    slot, bit = F.col("key").bitwiseAND(F.lit(MARKS - 1)), F.expr("shiftleft(1L, cast(slot & 63 as int))")
+    words = shared.select(slot.alias("slot"), "crowd").groupBy(F.shiftright("slot", 6).alias("word")) \
+                  .agg(F.bit_or(bit).alias("shared"), F.bit_or(F.when(F.col("crowd"), bit).otherwise(F.lit(0).cast("long"))).alias("crowded"))
+    sent = rows.sparkSession.sparkContext.broadcast(
         [tuple(r) for r in words.groupBy(F.expr(f"word div {PAGE}").alias("page")).applyInPandas(_page, "page long, marks binary")
          .collect()])
 
     def held(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        marked = np.zeros(MARKS // 8, np.uint8)
+        marked = np.zeros((2, MARKS // 8), np.uint8)
         for page, marks in sent.value:
-            marked[page * PAGE * 8:(page + 1) * PAGE * 8] = np.frombuffer(zlib.decompress(marks), np.uint8)
+            marked[:, page * PAGE * 8:(page + 1) * PAGE * 8] = np.frombuffer(zlib.decompress(marks), np.uint8).reshape(2, -1)
         for batch in batches:
             for at in range(0, len(batch), 2000):
                 yield _held_strips(batch[at:at + 2000], min_bytes, marked)
 
+    return held
+
+
+def dealt_strips(rows: DataFrame, held: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]) -> DataFrame:
+    """``(key, strip, first, last)``: strips with the documents that hold them; equal keys must meet."""
+
     def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Merging before the shuffle leaves one row a batch of a passage that very many documents have.
-        for rows in held(batches):
-            yield _merged_strips(rows.assign(first=rows["id"], last=rows["id"]))
+        for found in held(batches):
+            yield _merged_strips(found.assign(first=found["id"], last=found["id"]))
+
+    return rows.mapInPandas(distinct, "key long, strip binary, first long, last long")
+
+
+def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 50) -> DataFrame:
+    """``(id, spans)``: the byte ranges of each document that repeat passages of earlier ones.
+
+    Covers every byte of every ``min_bytes`` long string that also starts in a
+    document with a smaller id.  Documents without such bytes have no row.
+    Rows without an id are not compared; ids are integers.
+    """
+    if min_bytes < Q:
+        raise ValueError(f"min_bytes must be at least {Q}")
+    ship_package(docs.sparkSession)
+    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    held = marked_strips(rows, min_bytes)
 
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in held(batches):
-            yield pd.DataFrame({"id": rows["id"], "start": rows["start"], "digest": rows["strip"].map(xxhash.xxh3_128_digest)})
+        for found in held(batches):
+            yield pd.DataFrame({"id": found["id"], "start": found["start"], "digest": found["strip"].map(xxhash.xxh3_128_digest)})
 
-    parts = cut_lineage(rows.mapInPandas(distinct, "key long, strip binary, first long, last long")
-                        .repartition("key").sortWithinPartitions("key")
+    parts = cut_lineage(dealt_strips(rows, held).repartition("key").sortWithinPartitions("key")
                         .mapInPandas(lambda batches: _repeats(batches, min_bytes),
                                      "digest binary, `from` int, `to` int, least long"))
     return rows.mapInPandas(places, "id long, start int, digest binary").join(parts, "digest") \

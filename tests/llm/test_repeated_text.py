@@ -67,3 +67,16 @@ def test_null_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, text), (4, text), (6, text)], "doc_id long, text string")
     assert {r.doc_id: r.n_removed for r in R.without_repeats(docs).collect()} == {None: 0, 4: 0, 6: len(text)}
     assert R.without_repeats(docs.limit(0)).collect() == []
+
+
+def test_common_phrase_with_many_continuations_is_spread(spark):
+    # Made-up texts: all share one phrase, and pairs of them the words around it.
+    rnd = random.Random(5)
+    phrase = "a phrase of more than fifty bytes that all documents share"
+    around = ["".join(rnd.choice("abcdefgh ") for _ in range(80)) for _ in range(15_000)]
+    rows = [(i, f"{a[:40]}{phrase}{a[40:]}") for i, a in enumerate(around + around[:3000])]
+    docs = spark.createDataFrame(rows, "id long, text string").repartition(8)
+    most = R.dealt_strips(docs, R.marked_strips(docs, 50)).groupBy("key").count().agg({"count": "max"}).first()[0]
+    assert most < 3000
+    got = {r.id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in R.without_repeats(docs, "id").collect()}
+    assert got == plain(rows)
