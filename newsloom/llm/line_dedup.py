@@ -55,7 +55,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     documents loses all its lines except those in the document with the
     smallest id.  ``n_lines`` counts the lines before dropping; a null or empty
     text is one empty line and stays as it is.  Rows with equal ids are one
-    document; a row without an id is kept whole and not counted.  Input columns
+    document, and each loses its own lines if their texts differ; a row without an id is kept whole and not counted.  Input columns
     named ``n_lines`` or ``n_dropped`` are replaced; all others pass through.
     """
     ship_package(docs.sparkSession)
@@ -65,13 +65,15 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return pd.Series([[{"line": n, "key": k} for n, k in line_keys(t, min_chars)] for t in texts], dtype=object)
 
     lines = cut_lineage(docs.where(F.col(id_col).isNotNull())
-                        .select(F.col(id_col).alias("id"), F.explode(keys_of(text_col)).alias("k"))
-                        .select("id", "k.line", "k.key"))
+                        .select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"),
+                                F.explode(keys_of(text_col)).alias("k"))
+                        .select("id", "version", "k.line", "k.key"))
     shared = cut_lineage(lines.groupBy("key").agg(F.min("id").alias("first"), F.count_distinct("id").alias("docs"))
                          .where(F.col("docs") >= min_docs).select("key", "first"))
     dropped = lines.join(shared, "key").where(F.col("id") > F.col("first")) \
-                   .groupBy("id").agg(F.collect_set("line").alias("gone"))
-    rows = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row")).join(dropped, "id", "left")
+                   .groupBy("id", "version").agg(F.collect_set("line").alias("gone"))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.struct("*").alias("row")) \
+               .join(dropped, ["id", "version"], "left")
     text = F.col("row").getField(text_col)
     shorter = _without_lines(F.when(F.col("gone").isNotNull(), text), "gone")
     kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]

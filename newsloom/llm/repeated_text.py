@@ -28,7 +28,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -162,13 +162,13 @@ def _page(words: pd.DataFrame) -> pd.DataFrame:
 
 
 def _held_strips(batch: pd.DataFrame, min_bytes: int, marks: np.ndarray) -> pd.DataFrame:
-    """``(id, start, key, strip)`` of all strips with a marked key.
+    """``(id, version, start, key, strip)`` of all strips with a marked key.
 
     Those with a crowded key come as single windows, and these as digests
     shorter than any text.
     """
-    ids, starts_, keys_, held = [], [], [], []
-    for number, text in zip(batch["id"], batch["text"]):
+    counts, starts_, keys_, held = [], [], [], []
+    for text in batch["text"]:
         data = (text or "").encode("utf-8", "surrogatepass")
         keys, starts, ends, _ = strips(data, min_bytes)
         slot = _slots(keys)
@@ -179,12 +179,12 @@ def _held_strips(batch: pd.DataFrame, min_bytes: int, marks: np.ndarray) -> pd.D
         single = np.repeat(first - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
         digests = [xxhash.xxh3_128_digest(data[a:a + min_bytes])[:Q - 1] for a in single.tolist()]
         held += digests
-        ids.append(np.full(len(chosen) + len(single), number, np.int64))
+        counts.append(len(chosen) + len(single))
         starts_.append(np.concatenate([starts[chosen], single]))
         keys_.append(np.concatenate([keys[chosen], np.array([int.from_bytes(d[:8], "little", signed=True) for d in digests],
                                                             np.int64)]))
-    return pd.DataFrame({"id": np.concatenate(ids), "start": np.concatenate(starts_), "key": np.concatenate(keys_),
-                         "strip": pd.Series(held, dtype=object)})
+    return pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), counts), "version": np.repeat(batch["version"].to_numpy(), counts),
+                         "start": np.concatenate(starts_), "key": np.concatenate(keys_), "strip": pd.Series(held, dtype=object)})
 
 
 def _merged_strips(rows: pd.DataFrame) -> pd.DataFrame:
@@ -249,8 +249,13 @@ def _repeats(batches: Iterator[pd.DataFrame], min_bytes: int) -> Iterator[pd.Dat
             yield from found(rows)
 
 
+def versions(id_col: str, text_col: str) -> list[Column]:
+    """``id, version, text``; the version tells apart different texts under one id."""
+    return [F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text")]
+
+
 def marked_strips(rows: DataFrame, min_bytes: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """A function from batches of ``(id, text)`` to their strips that may repeat in another document of ``rows``."""
+    """A function from batches of :func:`versions` to their strips that may repeat in another document of ``rows``."""
 
     @pandas_udf("array<long>")
     def keys_of(texts: pd.Series) -> pd.Series:
@@ -295,29 +300,30 @@ def dealt_strips(rows: DataFrame, held: Callable[[Iterator[pd.DataFrame]], Itera
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 50) -> DataFrame:
-    """``(id, spans)``: the byte ranges of each document that repeat passages of earlier ones.
+    """``(id, version, spans)``: the byte ranges of each document that repeat passages of earlier ones.
 
     Covers every byte of every ``min_bytes`` long string that also starts in a
     document with a smaller id.  Documents without such bytes have no row.
-    Rows without an id are not compared; ids are integers.
+    Rows without an id are not compared; ids are integers.  Different texts
+    under one id are one document and have a row each.
     """
     if min_bytes < Q:
         raise ValueError(f"min_bytes must be at least {Q}")
     ship_package(docs.sparkSession)
-    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    rows = docs.where(F.col(id_col).isNotNull()).select(*versions(id_col, text_col))
     held = marked_strips(rows, min_bytes)
 
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for found in held(batches):
-            yield pd.DataFrame({"id": found["id"], "start": found["start"], "digest": found["strip"].map(xxhash.xxh3_128_digest)})
+            yield found[["id", "version", "start"]].assign(digest=found["strip"].map(xxhash.xxh3_128_digest))
 
     parts = cut_lineage(dealt_strips(rows, held).repartition("key").sortWithinPartitions("key")
                         .mapInPandas(lambda batches: _repeats(batches, min_bytes),
                                      "digest binary, `from` int, `to` int, least long"))
-    return rows.mapInPandas(places, "id long, start int, digest binary").join(parts, "digest") \
+    return rows.mapInPandas(places, "id long, version long, start int, digest binary").join(parts, "digest") \
                .where(F.col("id") > F.col("least")) \
-               .select("id", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")) \
-               .groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+               .select("id", "version", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")) \
+               .groupBy("id", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 50) -> DataFrame:
@@ -325,7 +331,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     ``kept`` holds the remaining bytes, which may cut a character in two;
     ``n_spans`` counts the separate stretches removed.  A null text is empty.
-    Rows with the same id are one document.
+    Rows with the same id are one document, and each loses its own repeats.
     """
 
     @pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
@@ -343,6 +349,6 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
     spans = repeated_spans(docs, id_col, text_col, min_bytes)
-    rows = docs.select(F.col(id_col).alias("own_id"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.join(spans, "id", "left").select(F.col("own_id").alias(id_col), cut("text", "spans").alias("c")) \
+    rows = docs.select(F.col(id_col).alias("own_id"), *versions(id_col, text_col))
+    return rows.join(spans, ["id", "version"], "left").select(F.col("own_id").alias(id_col), cut("text", "spans").alias("c")) \
                .select(id_col, "c.*")

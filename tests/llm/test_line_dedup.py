@@ -51,3 +51,10 @@ def test_higher_threshold(spark):
                                   (3, "found in all of them"), (4, "found in all of them")], "doc_id long, text string")
     got = {r.doc_id: r.text for r in dedup_lines(docs, min_docs=3).collect()}
     assert got == {1: "found in two documents", 2: "found in two documents\nfound in all of them", 3: "", 4: ""}
+
+
+def test_different_texts_under_one_id_lose_their_own_lines(spark):
+    docs = spark.createDataFrame([(1, "a line that two documents share"), (2, "a line that two documents share\nand more"),
+                                  (2, "a line of its own\nand more")], "doc_id long, text string")
+    got = sorted((r.doc_id, r.text, r.n_dropped) for r in dedup_lines(docs).collect())
+    assert got == [(1, "a line that two documents share", 0), (2, "a line of its own\nand more", 0), (2, "and more", 1)]

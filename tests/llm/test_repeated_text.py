@@ -76,7 +76,16 @@ def test_common_phrase_with_many_continuations_is_spread(spark):
     around = ["".join(rnd.choice("abcdefgh ") for _ in range(80)) for _ in range(15_000)]
     rows = [(i, f"{a[:40]}{phrase}{a[40:]}") for i, a in enumerate(around + around[:3000])]
     docs = spark.createDataFrame(rows, "id long, text string").repartition(8)
-    most = R.dealt_strips(docs, R.marked_strips(docs, 50)).groupBy("key").count().agg({"count": "max"}).first()[0]
+    texts = docs.select(*R.versions("id", "text"))
+    most = R.dealt_strips(texts, R.marked_strips(texts, 50)).groupBy("key").count().agg({"count": "max"}).first()[0]
     assert most < 3000
     got = {r.id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in R.without_repeats(docs, "id").collect()}
     assert got == plain(rows)
+
+
+def test_different_texts_under_one_id_lose_their_own_repeats(spark):
+    shared, own = "a made-up passage that two documents share, of some length. ", "words that stand nowhere else, in one text only, and must stay there"
+    docs = spark.createDataFrame([(1, shared), (2, shared), (2, own), (2, own)], "doc_id int, text string")
+    got = R.without_repeats(docs)
+    assert got.schema["doc_id"].dataType.simpleString() == "int"
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in got.collect()) == [(1, shared), (2, ""), (2, own), (2, own)]
