@@ -27,9 +27,10 @@ FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73_049  # to the end of 2099
 FORMS = re.compile(r"""
     (?P<mail>(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+)
   | (?P<address>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))
-  | (?P<date>(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\w/-]|\.\d))
+  | (?P<date>(?<![\w./-])(?:\d{4}-\d{2}-\d{2}(?=T\d{2})|(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\w/-]|\.\d)))
   | (?P<phone>(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\w))
   | (?P<secret>(?<!\w)(?=[0-9]*[a-fA-F])(?=[a-fA-F]*[0-9])(?:[0-9a-f]{24,}|[0-9A-F]{24,})(?!\w))
+  | (?P<account>(?<![\w-])[A-Z]{2}\d{2}[A-Z0-9]{11,30}(?![\w-]))
   | (?P<number>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))
 """, re.VERBOSE | re.ASCII)
 _LOWER, _UPPER, _DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
@@ -84,15 +85,38 @@ def has_check_digit(number: str) -> bool:
     return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
 
 
+def account_check_digits(country: str, rest: str) -> str:
+    """The two digits that follow the country in an international account number (IBAN)."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in rest + country + '00')) % 97:02}"
+
+
+def _account(text: str, key: bytes, undo: bool) -> str | None:
+    country, rest = text[:2], text[4:]
+    if account_check_digits(country, rest) != text[2:4]:
+        return None
+    while True:
+        rest = _spelled(rest, [_DIGITS if c in _DIGITS else _UPPER for c in rest], key, undo)
+        new = country + account_check_digits(country, rest) + rest
+        # One that reads as a secret could not be undone.
+        if FORMS.fullmatch(new).lastgroup == "account":
+            return new
+
+
 def _date(text: str, key: bytes, undo: bool) -> str | None:
-    form = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[5]}%Y"
-    try:
-        day = dt.datetime.strptime(text, form).date().toordinal() - FIRST_DAY
-    except ValueError:
+    """Day first, or month first where that alone gives a date; the pseudonym reads the same way."""
+    for form in ["%Y-%m-%d"] if text[4] == "-" else [f"%d{text[2]}%m{text[5]}%Y", f"%m{text[2]}%d{text[5]}%Y"]:
+        try:
+            day = dt.datetime.strptime(text, form).date().toordinal() - FIRST_DAY
+            break
+        except ValueError:
+            continue
+    else:
         return None
     if not 0 <= day < DAYS:
         return None
     new = dt.date.fromordinal(FIRST_DAY + permute(day, DAYS, key, undo))
+    while form.startswith("%m") and new.day <= 12:
+        new = dt.date.fromordinal(FIRST_DAY + permute(new.toordinal() - FIRST_DAY, DAYS, key, undo))
     return form.replace("%Y", f"{new.year:04}").replace("%m", f"{new.month:02}").replace("%d", f"{new.day:02}")
 
 
@@ -102,6 +126,8 @@ def pseudonym(kind: str, text: str, key: bytes, undo: bool = False) -> str | Non
     digits = [_DIGITS if c in _DIGITS else "" for c in text]
     if kind == "date":
         return _date(text, key, undo)
+    if kind == "account":
+        return _account(text, key, undo)
     if kind == "address":
         parts = [int(p) for p in text.split(".")]
         if max(parts) > 255 or any(str(p) != q for p, q in zip(parts, text.split("."))):
