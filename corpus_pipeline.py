@@ -39,10 +39,10 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near-duplicate documents."""
+    """Keep the smallest id of each group of near-duplicate documents, and every document without an id."""
     groups = simhash.simhash_groups(docs, shingle_words=3, max_bits=3)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    kept = groups.where("doc_id = component_id").select("doc_id").distinct().withColumn("_kept", F.lit(True))
+    return docs.join(kept, "doc_id", "left").where(F.col("_kept") | F.col("doc_id").isNull()).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -37,3 +37,11 @@ def test_empty_table(spark, tmp_path):
          .write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_documents_without_an_id_are_no_near_duplicates(spark):
+    docs = spark.createDataFrame([(None, "words of its own that stand here"), (1, "quite another text with words"),
+                                  (2, "quite another text with words"), (None, "quite another text with words")],
+                                 "doc_id long, text string")
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([tuple(r) for r in docs.collect() if r.doc_id != 2], key=str)
