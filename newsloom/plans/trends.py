@@ -2,8 +2,7 @@
 
 Articles are labelled by the keyword classifier and bucketed by UTC day.
 The day-by-topic grid is built from the first to the last day with any
-article (a ``sequence`` exploded once, then the topic list exploded), so
-quiet days show 0 instead of disappearing.  Growth compares each day with
+article (a ``sequence`` exploded for each topic), so quiet days show 0 instead of disappearing.  Growth compares each day with
 the mean of up to seven previous days of the same topic.
 """
 
@@ -48,13 +47,14 @@ def daily_series(articles: DataFrame, topics=TOPIC_LABELS) -> DataFrame:
     return series_from_counts(daily_counts(articles), topics)
 
 
-def series_from_counts(counts: DataFrame, topics=TOPIC_LABELS) -> DataFrame:
-    """:func:`daily_series` from counts per (topic, day)."""
+def series_from_counts(counts: DataFrame, topics=TOPIC_LABELS, observed: bool = False) -> DataFrame:
+    """:func:`daily_series` from counts per (topic, day); ``observed`` adds all other topics that occur."""
     totals = counts.groupBy("day").agg(F.sum("n").alias("_total"))
-    days = counts.agg(F.min("day").alias("lo"), F.max("day").alias("hi")) \
-                 .where(F.col("lo").isNotNull()) \
-                 .select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("day"))
-    grid = days.select("day", F.explode(F.array(*[F.lit(t) for t in topics])).alias("topic"))
+    named = counts.sparkSession.range(0, 1, 1, 1).select(F.explode(F.array(*[F.lit(t) for t in topics])).alias("topic"))
+    if observed:
+        named = named.union(counts.select("topic").where(F.col("topic").isNotNull())).distinct()
+    days = counts.agg(F.sequence(F.min("day"), F.max("day"), F.expr("INTERVAL 1 DAY"))).scalar()
+    grid = named.select("topic", F.explode(days).alias("day"))
     out = grid.join(counts, ["topic", "day"], "left").join(totals, "day", "left")
     return out.select("topic", "day", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
                       F.coalesce(F.try_divide(F.col("n").cast("double"), F.col("_total")), F.lit(0.0)).alias("share"))
@@ -100,13 +100,10 @@ def trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     landed = null_tokens_to_null(tables.landed_items(spark, tables_dir))
     arts = project_articles(landed).withColumn("content_hash", title_link_hash("title", "url"))
-    # Counts per (topic, day) are a few rows per day: materialize them once,
-    # read the topics that occur from them, and build the series.
+    # The series reads the counts per (topic, day) several times.
     counts = cut_lineage(daily_counts(dated_topics(arts)))
-    observed = [r["topic"] for r in counts.select("topic").distinct().collect()]
-    topics = list(dict.fromkeys(TOPIC_LABELS + sorted(t for t in observed if t is not None)))
-    return with_direction(series_from_counts(counts, topics)).select("topic", "day", "n", "share", "growth",
-                                                                      "direction")
+    return with_direction(series_from_counts(counts, observed=True)).select("topic", "day", "n", "share", "growth",
+                                                                            "direction")
 
 
 def top_topics_in(articles: DataFrame, k: int = 5, start: dt.datetime | None = None,
