@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from newsloom.llm import byte_bpe, chat_format, decontamination, embedding_dedup
 from newsloom.llm import language_id as language
 from newsloom.llm import line_dedup as line_dedup_operator
-from newsloom.llm import pseudonyms
+from newsloom.llm import merkle_manifest, nearest_neighbours, pseudonyms
 from newsloom.llm import repeated_text as repeated_text_operator
 from newsloom.llm import simhash, toxicity
 
@@ -91,3 +91,19 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: bytes = b
     docs = table(spark, tables_dir, "documents")
     return docs.select("doc_id", pseudonyms.pseudonymised(spark, F.col("text"), key).alias("p")) \
                .select("doc_id", "p.text", F.size("p.kinds").cast("long").alias("n_replaced"), "p.kinds")
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every embedding whose id is divisible by 20."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return nearest_neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def verified_manifest(docs: DataFrame) -> DataFrame:
+    """Manifest of all documents, and whether the text found later (``found_text``) still leads to its root."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    found = merkle_manifest.leaf_digest(*fields[:-1], "found_text")
+    proofs = merkle_manifest.manifest(docs.withColumn("found_leaf", found), fields, keep=["found_leaf"])
+    return proofs.select("doc_id", "leaf", "subroot", "root", merkle_manifest.siblings_digest().alias("proof_sha256"),
+                         merkle_manifest.folded_root("found_leaf").alias("folded_root")) \
+                 .withColumn("verified", F.col("folded_root") == F.col("root"))
