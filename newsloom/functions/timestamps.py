@@ -2,7 +2,7 @@
 
 Handled: RFC 822 feed dates with or without a weekday and with a numeric
 offset or a zone name (GMT, UT, and the US zones); ISO 8601 with ``Z``, an
-offset or no zone (read as UTC), with ``T`` or a space, with or without
+offset or no zone (read as UTC, or in a given zone), with ``T`` or a space, with or without
 fractional seconds; and epoch seconds.  Anything else, impossible calendar
 dates included, gives null.  Everything runs as built-in Spark expressions.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Zone names allowed in RFC 822 dates and their UTC offsets.
 RFC822_ZONE_OFFSETS = {
-    "GMT": "+0000", "UT": "+0000", "UTC": "+0000", "Z": "+0000",
+    "GMT": "+0000", "UT": "+0000",
     "EST": "-0500", "EDT": "-0400",
     "CST": "-0600", "CDT": "-0500",
     "MST": "-0700", "MDT": "-0600",
@@ -44,9 +44,11 @@ def _parse_rfc822(s: Column) -> Column:
     return F.when(s.rlike(_RFC822) & offset.isNotNull(), F.coalesce(with_seconds, without_seconds))
 
 
-def _parse_iso(s: Column) -> Column:
-    zoned = F.when(s.rlike(_ISO_ZONE), s).otherwise(F.concat(s, F.lit("Z")))
-    return F.when(s.rlike(_ISO), zoned.try_cast("timestamp"))
+def _parse_iso(s: Column, zone: str) -> Column:
+    named = s.rlike(_ISO_ZONE)
+    moment = F.when(named, s).otherwise(F.concat(s, F.lit("Z"))).try_cast("timestamp")
+    return F.when(s.rlike(_ISO), moment if zone == "UTC" else
+                  F.when(named, moment).otherwise(F.to_utc_timestamp(moment, zone)))
 
 
 def _parse_epoch(s: Column) -> Column:
@@ -55,11 +57,16 @@ def _parse_epoch(s: Column) -> Column:
                   F.timestamp_micros((seconds * 1_000_000).cast("long")))
 
 
-def parse_timestamp(col: Column | str) -> Column:
-    """Parse a date string of any supported spelling to a UTC timestamp."""
+def parse_timestamp(col: Column | str, zone: str = "UTC") -> Column:
+    """Parse a date string of any supported spelling to a UTC timestamp.
+
+    An ISO date without an offset is local time in ``zone``.  Where clocks go
+    back, a time that occurs twice means the first; one that is skipped where
+    they go forward is read with the offset before the change.
+    """
     c = F.col(col) if isinstance(col, str) else col
     s = F.trim(c)
-    return F.coalesce(_parse_iso(s), _parse_rfc822(s), _parse_epoch(s))
+    return F.coalesce(_parse_iso(s, zone), _parse_rfc822(s), _parse_epoch(s))
 
 
 def epoch_seconds_to_timestamp(col: Column | str) -> Column:
