@@ -3,7 +3,8 @@
 Rows arrive as files; within a micro-batch the earliest row per fingerprint
 (by file name, then row) is taken with a partial-aggregating ``min``, and
 fingerprints already emitted by an earlier micro-batch are dropped against
-the ``emitted`` table, which each micro-batch extends with its own folder.
+the ``emitted`` table, which each micro-batch extends with a part of its own
+and reads only in the hash buckets that its rows fall into.
 The stream's checkpoint plus that table are the state: a restart resumes
 after the last committed batch and never emits a fingerprint again, and a
 replayed batch rewrites only its own folder.
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from newsloom.operators.articles import project_articles, with_fingerprint
 from newsloom.operators.dedup import first_wins
 from newsloom.session import work_dir
-from newsloom.sources import tables
-from newsloom.streaming.ingest import _exists, payload_stream, read_or_empty
+from newsloom.sources import ledger, tables
+from newsloom.streaming.ingest import payload_stream
+
+EMITTED_SCHEMA = "content_hash string, file_name string, row_in_file long"
 
 
 class FirstEmissionWriter:
@@ -33,12 +36,11 @@ class FirstEmissionWriter:
         spark = batch.sparkSession
         rows = with_fingerprint(project_articles(batch))
         first = first_wins(rows, ["content_hash"], ["file_name", "row_in_file"], ["file_name", "row_in_file"])
-        path = os.path.join(self.out_dir, "emitted")
-        if _exists(spark, path):
-            prior = spark.read.parquet(path).where(F.col("batch_id") < batch_id).select("content_hash")
-            prior = prior.join(first.select("content_hash"), "content_hash", "left_semi")
-            first = first.join(prior, "content_hash", "left_anti")
-        first.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+        staged, path = (os.path.join(self.out_dir, name) for name in (f"staged/batch_id={batch_id}", "emitted"))
+        first.write.mode("overwrite").parquet(staged)
+        first = spark.read.schema(first.schema).parquet(staged)
+        earlier = ledger.read_parts(spark, path, EMITTED_SCHEMA).where(F.col("part") < batch_id)
+        ledger.add_part(first.join(ledger.rows_of(earlier, first), "content_hash", "left_anti"), path, batch_id)
 
 
 def run_dedup_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str, schema=None,
@@ -51,8 +53,9 @@ def run_dedup_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
 
 
 def emitted(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = read_or_empty(spark, os.path.join(out_dir, "emitted"), "content_hash string, file_name string, row_in_file long")
-    return rows.select("content_hash", "file_name", "row_in_file")
+    """Every fingerprint emitted so far, with its first row."""
+    return ledger.read_parts(spark, os.path.join(out_dir, "emitted"), EMITTED_SCHEMA) \
+                 .select("content_hash", "file_name", "row_in_file")
 
 
 def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

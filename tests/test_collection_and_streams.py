@@ -82,10 +82,10 @@ def _split_payloads(spark, parts):
     return src, p.schema
 
 
-def _stream(spark, src, schema, out, ckpt):
+def _stream(spark, src, schema, out, ckpt, **options):
     ingest.run_collection_stream(spark, os.path.join(src, "*"), tables.seen_hashes(spark, FOLDER),
                                  tables.collection_runs(spark, FOLDER), out, ckpt, max_files_per_trigger=1,
-                                 schema=schema)
+                                 schema=schema, **options)
 
 
 def test_stream_with_restart_equals_batch(spark, batch_accepted):
@@ -123,11 +123,11 @@ def test_topic_counts_match_accepted(spark):
     src, schema = _split_payloads(spark, 3)
     work = tempfile.mkdtemp(prefix="topics-")
     out = os.path.join(work, "out")
-    _stream(spark, src, schema, out, os.path.join(work, "ckpt"))
-    counts_dir = os.path.join(work, "counts")
-    topic_counts.run_topic_count_stream(spark, os.path.join(out, "changes"), counts_dir,
-                                        os.path.join(work, "ckpt2"), watermark="100000 hours")
-    got = topic_counts.latest_counts(spark, counts_dir)
+    _stream(spark, src, schema, out, os.path.join(work, "ckpt"), lateness="100000 hours")
+    counts_dir, checkpoint = os.path.join(work, "counts"), os.path.join(work, "ckpt2")
+    topic_counts.run_topic_count_stream(spark, os.path.join(out, "changes"), counts_dir, checkpoint,
+                                        watermark="100000 hours")
+    got = topic_counts.topic_counts(spark, counts_dir, checkpoint)
     from newsloom.operators.dedup import first_wins
 
     arts = first_wins(spark.read.parquet(os.path.join(out, "articles")), ["content_hash"], ingest.ORDER,
