@@ -11,15 +11,20 @@ all pairs:
    with Jaccard >= t must share a gram among the first ``m - ceil(t*m) + 1``
    grams of each (``m`` the set size).  Candidates come from an equi-join on
    those prefix grams, which are rare by construction, plus a size filter.
-3. Every candidate is verified with the exact intersection size.
-4. Groups are the connected components of the verified links.
+3. Of many near-identical titles nearly all pairs would be candidates, though
+   far fewer links hold them together.  Every set is therefore compared with a
+   few pivots drawn for each of its prefix grams first.
+4. Sets joined that way need no further comparison with each other; candidates
+   are formed only between the parts found so far, so none is missed.
+5. Every candidate is verified with the exact intersection size, and groups
+   are the connected components of the verified links.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions import text as TX
@@ -29,6 +34,9 @@ from newsloom.operators.dedup import first_wins
 from newsloom.session import cut_lineage
 from newsloom.sources import tables
 
+#: Sets drawn for each prefix gram that all others with the gram are compared with.
+PIVOTS = 3
+
 
 def char_grams(col, n: int = 5):
     """Distinct character ``n``-grams of a string column (empty when shorter than ``n``).
@@ -42,6 +50,50 @@ def char_grams(col, n: int = 5):
     return F.when(F.char_length(s) >= n, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
 
 
+def _verified(pairs: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
+    """Those ``pairs(src, dst, ...)`` of gram sets whose Jaccard similarity is at least ``num / den``."""
+    grams = sets.select("set_key", "grams", "m")
+    return pairs.join(grams.toDF("src", "ga", "ma"), "src").join(grams.toDF("dst", "gb", "mb"), "dst") \
+                .where(F.size(F.array_intersect("ga", "gb")) * (num + den) >= F.lit(num) * (F.col("ma") + F.col("mb"))) \
+                .select(*pairs.columns)
+
+
+def _close_in_size(a: str, b: str, num: int, den: int):
+    return F.least(a, b) * den >= F.greatest(a, b) * num
+
+
+def pivot_pairs(prefixes: DataFrame, num: int, den: int) -> DataFrame:
+    """Each set with the ``PIVOTS`` sets drawn for every prefix gram it has: a number of pairs in line with the sets."""
+    drawn = Window.partitionBy("gram").orderBy(F.xxhash64("gram", "set_key"), "set_key")
+    pivots = prefixes.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= PIVOTS) \
+                     .select("gram", F.col("set_key").alias("dst"), F.col("m").alias("pivot_m"))
+    return prefixes.join(pivots, "gram").where((F.col("set_key") != F.col("dst")) & _close_in_size("m", "pivot_m", num, den)) \
+                   .select(F.greatest("set_key", "dst").alias("src"), F.least("set_key", "dst").alias("dst")).distinct()
+
+
+def pairs_between(prefixes: DataFrame, num: int, den: int) -> DataFrame:
+    """Candidate pairs of sets with different ``part``, as ``(src, dst, src_part, dst_part)``.
+
+    Parts that share a prefix gram meet first, then their members, so that no
+    pair within a part is ever formed.
+    """
+    met = prefixes.select("gram", "part").distinct()
+    parts = met.withColumnRenamed("part", "src_part").join(met.withColumnRenamed("part", "dst_part"), "gram") \
+               .where(F.col("src_part") < F.col("dst_part"))
+    return parts.join(prefixes.select("gram", F.col("part").alias("src_part"), F.col("set_key").alias("src"),
+                                      F.col("m").alias("src_m")), ["gram", "src_part"]) \
+                .join(prefixes.select("gram", F.col("part").alias("dst_part"), F.col("set_key").alias("dst"),
+                                      F.col("m").alias("dst_m")), ["gram", "dst_part"]) \
+                .where(_close_in_size("src_m", "dst_m", num, den)) \
+                .select("src", "dst", "src_part", "dst_part").distinct()
+
+
+def _renamed(table: DataFrame, components: DataFrame) -> DataFrame:
+    """Replace ``part`` by the component that it belongs to."""
+    return table.join(components.toDF("part", "wider"), "part", "left") \
+                .withColumn("part", F.coalesce("wider", "part")).drop("wider")
+
+
 def similar_groups(docs: DataFrame, threshold: float = 0.8, n: int = 5) -> DataFrame:
     """``docs(content_hash, title)`` -> ``(content_hash, group_id, size)`` for groups of 2 or more."""
     t = Fraction(threshold).limit_denominator(10_000)
@@ -60,28 +112,19 @@ def similar_groups(docs: DataFrame, threshold: float = 0.8, n: int = 5) -> DataF
     # 2. global gram order: rarest first, ties by gram
     occ = sets.select("set_key", "m", F.explode("grams").alias("gram"))
     freq = occ.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
-    ranked = occ.join(freq, "gram")
+    ordered = occ.join(freq, "gram").groupBy("set_key", "m").agg(
+        F.sort_array(F.collect_list(F.struct("freq", "gram"))).alias("_o"))
     prefix_len = F.col("m") - F.expr(f"cast(({num} * m + {den} - 1) div {den} as int)") + 1
-    with_prefix = sets.select("set_key", "m", prefix_len.alias("p"))
-    ordered = ranked.groupBy("set_key").agg(F.sort_array(F.collect_list(F.struct("freq", "gram"))).alias("_o"))
-    prefixes = ordered.join(with_prefix, "set_key").select(
-        "set_key", "m", F.explode(F.slice(F.transform("_o", lambda x: x["gram"]), 1, F.col("p"))).alias("gram"))
-    a = prefixes.alias("a")
-    b = prefixes.alias("b")
-    cand = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.set_key") < F.col("b.set_key"))) \
-            .where((F.least("a.m", "b.m") * den) >= (F.greatest("a.m", "b.m") * num)) \
-            .select(F.col("a.set_key").alias("src"), F.col("b.set_key").alias("dst")).distinct()
-    # 3. exact verification
-    sg = sets.select("set_key", "grams", "m")
-    ver = cand.join(sg.withColumnRenamed("set_key", "src").withColumnRenamed("grams", "ga").withColumnRenamed("m", "ma"), "src") \
-              .join(sg.withColumnRenamed("set_key", "dst").withColumnRenamed("grams", "gb").withColumnRenamed("m", "mb"), "dst") \
-              .withColumn("inter", F.size(F.array_intersect("ga", "gb")))
-    edges = ver.where(F.col("inter") * (num + den) >= F.lit(num) * (F.col("ma") + F.col("mb"))).select("src", "dst")
-    # 4. components over set nodes, then back to documents
-    comp = sets.select("set_key", "label").join(connected_components(edges).withColumnRenamed("node", "set_key"), "set_key", "left") \
-               .select("set_key", "label", F.coalesce("component", "set_key").alias("component"))
-    least = comp.groupBy("component").agg(F.min("label").alias("label"))
-    comp = comp.select("set_key", "component").join(least, "component").select("set_key", "label")
+    prefixes = cut_lineage(ordered.select("set_key", "m", F.explode(F.slice("_o.gram", F.lit(1), prefix_len)).alias("gram")))
+    # 3. links to pivots join most of each group; 4. what is left to compare lies between the parts found so far
+    near_pivots = connected_components(_verified(pivot_pairs(prefixes, num, den), sets, num, den))
+    parted = cut_lineage(_renamed(prefixes.withColumn("part", F.col("set_key")), near_pivots))
+    between = _verified(pairs_between(parted, num, den), sets, num, den)
+    wider = connected_components(between.select(F.col("src_part").alias("src"), F.col("dst_part").alias("dst")))
+    # 5. back to documents
+    comp = _renamed(_renamed(sets.select("set_key", "label", F.col("set_key").alias("part")), near_pivots), wider)
+    least = comp.groupBy("part").agg(F.min("label").alias("label"))
+    comp = comp.select("set_key", "part").join(least, "part").select("set_key", "label")
     doc_group = g.select("content_hash", "set_key").join(comp, "set_key")
     sizes = doc_group.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return doc_group.join(sizes, "label").where(F.col("size") >= 2) \

@@ -62,6 +62,25 @@ def test_similar_groups_match_all_pairs(spark):
     assert got == _brute_groups(rows)
 
 
+def test_pairs_grow_with_the_titles_not_their_square(spark, monkeypatch):
+    compared = []
+    verify = similarity._verified
+
+    def counting(pairs, *rest):
+        compared[-1] += pairs.count()
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(similarity, "_verified", counting)
+    for n in (150, 300):
+        compared.append(0)
+        # Made-up headlines that differ in one number word only.
+        rows = [(f"h{i:04d}", f"Storm warning lifted after quiet night along the northern coast {chr(97 + i // 26)}{chr(97 + i % 26)}")
+                for i in range(n)] + [("other", "Quiet night for the northern league"), ("a", "Storm warning in the south")]
+        got = similarity.similar_groups(spark.createDataFrame(rows, "content_hash string, title string")).collect()
+        assert {(r.group_id, r.size) for r in got} == {("h0000", n)} and len(got) == n
+    assert compared[1] < 2.5 * compared[0] < 150 * 150 / 2
+
+
 def test_similar_groups_on_articles(spark):
     got = similarity.similar_article_groups(spark, FOLDER)
     from newsloom.operators.articles import project_articles, with_fingerprint
@@ -115,6 +134,20 @@ def test_search_matches_brute_force(spark, docs):
     assert all(abs(g[3] - e[3]) < 1e-9 for g, e in zip(got, exp))
 
 
+def test_search_sends_only_the_best_of_each_task(spark, docs, monkeypatch):
+    queries = topics.query_terms(tables.search_queries(spark, FOLDER))
+    weights = topics.tfidf(docs)
+    sent = topics.search(weights, queries)
+    assert "hashpartitioning(query_id#" in (plan := sent._jdf.queryExecution().executedPlan().toString())
+    best, exchange = plan.index("WindowGroupLimit"), plan.index("Exchange hashpartitioning(query_id#")
+    assert exchange < plan.index("WindowGroupLimit", best + 1)
+    assert not re.search(r"hashpartitioning\(query_id#\d+L, content_hash", plan)
+    # Beyond the limit the other way gives the same result.
+    monkeypatch.setattr(topics, "BROADCAST_TERMS", 0)
+    assert [(r[0], r[1], r[2]) for r in topics.search(weights, queries).orderBy("query_id", "rank").collect()] == \
+        [(r[0], r[1], r[2]) for r in sent.orderBy("query_id", "rank").collect()]
+
+
 def test_pca_variance_equals_eigenvalues(spark, docs):
     comps = np.array([r["components"] for r in topics.principal_components(docs, 5).collect()])
     from pyspark.ml.feature import CountVectorizerModel, IDF, Normalizer
