@@ -3,9 +3,9 @@
 Training data are headline-API rows of the merged batches: their request
 category is the label, their title and description the text.  Rows whose
 fingerprint (MD5 of title then url) ends in hex ``0``-``c`` train, ``d``-``f``
-test, so the split is stable across runs and machines.  Features are a
-vocabulary of the most frequent terms (bounded by ``vocab_size``) with IDF
-weights; models are MLlib estimators trained on the cluster.
+test, so the split is stable across runs and machines.  Features are hashed
+term counts with IDF weights; models are MLlib estimators trained on the
+cluster.  Held-out rows are scored once, and every figure comes from that.
 """
 
 from __future__ import annotations
@@ -128,18 +128,22 @@ def confusion_counts(df: DataFrame, label: str = "label", prediction: str = "pre
 
 
 def _fit_and_save(spark, tables_dir, kind, seed=42):
+    """Fit and save a model, score the held-out rows once, and write their predictions and the evaluation."""
     rows, classes = labelled_rows(tables.landed_items(spark, tables_dir))
     model = train(rows, kind, seed)
     out = work_dir(spark, f"model-{kind}")
     model.write().overwrite().save(os.path.join(out, "model"))
-    test = model.transform(rows.where(~F.col("is_train"))) \
-                .withColumn("predicted", predicted_label(classes)).withColumn("label_name", F.col("category"))
-    return model, classes, test, out
+    scored = os.path.join(out, "predictions")
+    model.transform(rows.where(~F.col("is_train"))) \
+         .select(*ROW_ID, F.col("category").alias("label_name"), predicted_label(classes).alias("predicted")) \
+         .write.mode("overwrite").parquet(scored)
+    test = spark.read.parquet(scored)
+    evaluation(test).write.mode("overwrite").parquet(os.path.join(out, "evaluation"))
+    return model, classes, test
 
 
 def _test_predictions(spark, tables_dir, kind, seed=42) -> DataFrame:
-    _, _, test, out = _fit_and_save(spark, tables_dir, kind, seed)
-    evaluation(test).write.mode("overwrite").parquet(os.path.join(out, "evaluation"))
+    _, _, test = _fit_and_save(spark, tables_dir, kind, seed)
     return test.select(*ROW_ID, F.col("predicted").alias("prediction")).dropDuplicates(ROW_ID)
 
 
@@ -163,8 +167,7 @@ def category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Held-out accuracy and per-class F1 are written next to the saved model.
     """
-    model, classes, test, out = _fit_and_save(spark, tables_dir, "logistic")
-    evaluation(test).write.mode("overwrite").parquet(os.path.join(out, "evaluation"))
+    model, classes, _ = _fit_and_save(spark, tables_dir, "logistic")
     landed = with_features_text(tables.landed_items(spark, tables_dir).where(F.col("title").isNotNull()))
     pred = model.transform(landed).withColumn("prediction", predicted_label(classes))
     return pred.select(*ROW_ID, "prediction").dropDuplicates(ROW_ID)

@@ -7,14 +7,19 @@ batches carry a header naming only the columns that file has, in any order.
 
 from __future__ import annotations
 
-import os
+import csv
+import io
+import itertools
+from collections.abc import Iterator
+from urllib.parse import unquote
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsloom.operators.articles import NULL_TOKENS, null_tokens_to_null
-from newsloom.session import cut_lineage
+from newsloom.session import cut_lineage, ship_package
 from newsloom.sources.tables import LANDED_DATA_COLUMNS, LANDED_LONG_COLUMNS
 
 CORRUPT = "_corrupt_record"
@@ -50,61 +55,37 @@ def read_json_batches(spark: SparkSession, root: str, day: str, report: str) ->
         "source_file", *[F.col(c).try_cast("long").alias(c) if c in LANDED_LONG_COLUMNS else c for c in LANDED_DATA_COLUMNS])
 
 
-def _first_line(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine() or ""
-    finally:
-        stream.close()
+def aligned_rows(content: bytes, columns: list[str]) -> Iterator[dict]:
+    """Rows of one CSV file under ``columns``, whatever the order of its own header; missing cells are null."""
+    csv.field_size_limit(2**31 - 1)
+    for row in csv.DictReader(io.StringIO(content.decode("utf-8-sig", "replace"), newline="")):
+        yield {c: row.get(c) for c in columns}
 
 
-def _list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(s.getPath().toString() for s in fs.listStatus(p)
-                  if s.isFile() and s.getPath().getName().endswith(suffix))
-
-
-def read_csv_batches(spark: SparkSession, folder: str, tokens=NULL_TOKENS, header_threads: int = 32) -> DataFrame:
+def read_csv_batches(spark: SparkSession, folder: str, tokens=NULL_TOKENS) -> DataFrame:
     """All CSV batch files of ``folder``, columns aligned by name.
 
-    A folder read maps columns by position, which silently swaps values
-    when headers differ.  Files are therefore grouped by their header line,
-    each group is read with its own header, and the groups are unioned by
-    name.  Header lines are read like a file listing: one short read per
-    file, ``header_threads`` at a time.  Quoted newlines stay inside values;
-    missing-value tokens become null and count columns are read as longs.
+    A folder read maps columns by position, which silently swaps values when
+    headers differ.  Each file is therefore read under its own header, on the
+    executor that it is sent to, and the plan is the same for any number of
+    files and headers.  A file is held in memory by one task; Spark packs small
+    ones together.  Quoted newlines stay inside values; missing-value tokens
+    become null and count columns are read as longs, null where they are none.
     """
-    import csv
-    from concurrent.futures import ThreadPoolExecutor
-
-    files = _list_files(spark, folder, ".csv")
-    with ThreadPoolExecutor(max_workers=max(1, min(header_threads, len(files)))) as pool:
-        firsts = list(pool.map(lambda f: _first_line(spark, f), files))
-    groups: dict[tuple, list[str]] = {}
-    for f, line in zip(files, firsts):
-        header = tuple(next(csv.reader([line]), []))
-        groups.setdefault(header, []).append(f)
-    parts = []
-    for header, files in groups.items():
-        df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-              .option("mode", "PERMISSIVE").csv(files)
-              .withColumn("file_name", F.col("_metadata.file_name")))
-        parts.append(df)
-    if not parts:
-        return spark.createDataFrame([], wide_schema()).withColumn("file_name", F.lit(None).cast("string"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    for c in LANDED_DATA_COLUMNS:
-        if c not in out.columns:
-            out = out.withColumn(c, F.lit(None).cast("string"))
-    out = null_tokens_to_null(out.select("file_name", *LANDED_DATA_COLUMNS), tokens)
+    ship_package(spark)
+    columns = ["file_name", *LANDED_DATA_COLUMNS]
+
+    def parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for files in batches:
+            for name, content in zip(files["file_name"].map(unquote), files["content"]):
+                rows = aligned_rows(content, LANDED_DATA_COLUMNS)
+                while part := list(itertools.islice(rows, 10_000)):
+                    yield pd.DataFrame(part, dtype=object).assign(file_name=name)[columns]
+
+    out = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder) \
+               .select(F.col("_metadata.file_name").alias("file_name"), "content") \
+               .mapInPandas(parsed, ", ".join(f"`{c}` string" for c in columns))
+    out = null_tokens_to_null(out, tokens, LANDED_DATA_COLUMNS)
     return out.select("file_name", *[F.col(c).try_cast("long").alias(c) if c in LANDED_LONG_COLUMNS else F.col(c)
                                      for c in LANDED_DATA_COLUMNS])
 
