@@ -3,8 +3,9 @@
 Texts are split by the tokenizer's pattern, and each distinct piece is encoded
 once per task.  A recursive DuckDB query lays the tokens of each piece out by
 position, joins neighbours with the merge table, contracts the leftmost pair of
-lowest rank in each piece, and repeats until no piece has a pair left.  Decoding joins ids with the vocabulary and concatenates the bytes
-in the order of their positions.
+lowest rank in each piece, and repeats until no piece has a pair left.
+Decoding joins ids with the vocabulary and concatenates the bytes in the order
+of their positions, a bounded number of ids at a time.
 
 A piece has no fixed length: text without spaces is a single one.  The query
 spends a step per merge, so a piece over ``LONG_PIECE`` bytes is contracted by
@@ -38,6 +39,8 @@ PIECES_PER_QUERY = 50_000
 PIECES_KEPT = 500_000
 #: Characters of text whose pieces, ids and bytes a task handles at a time, beyond a single longer text.
 CHARS_AT_ONCE = 4_000_000
+#: Token ids decoded by one query.
+IDS_PER_QUERY = 1_000_000
 
 CONTRACT = """
     WITH RECURSIVE words AS (
@@ -172,6 +175,17 @@ class ByteBPE:
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         """Bytes of each text, text ``i`` being ``ids[offsets[i]:offsets[i + 1]]``."""
+        found: list[list[bytes]] = [[] for _ in offsets[1:]]
+        # A query takes a bounded number of ids, from several texts or from a stretch of one.
+        for start in range(int(offsets[0]), int(offsets[-1]), IDS_PER_QUERY):
+            stop = min(start + IDS_PER_QUERY, int(offsets[-1]))
+            first = int(np.searchsorted(offsets, start, "right")) - 1
+            last = int(np.searchsorted(offsets, stop, "left"))
+            for text, raw in enumerate(self._decode(ids, np.clip(offsets[first:last + 1], start, stop)), first):
+                found[text].append(raw)
+        return [b"".join(parts) for parts in found]
+
+    def _decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         sizes = np.diff(offsets)
         text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         rows = pa.table({"text": text, "pos": np.arange(len(text)), "id": ids[offsets[0]:offsets[-1]]})

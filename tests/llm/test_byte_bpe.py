@@ -40,6 +40,14 @@ def test_ids_equal_the_library_and_decode_to_the_text(ranks, library):
     assert bpe.decode(np.concatenate(encoded), offsets) == [t.encode() for t in texts]
 
 
+def test_decoding_has_no_limit_on_ids():
+    # 30 million ids in one query would need more memory than the database may take.
+    bpe = B.ByteBPE({bytes([i]): i for i in range(256)})
+    ids = np.arange(30_000_000, dtype=np.int32) % 251
+    for offsets in (np.array([0, 0, len(ids), len(ids)]), np.arange(0, len(ids) + 1, 60_000)):
+        assert bpe.decode(ids, offsets) == [ids[a:b].astype(np.uint8).tobytes() for a, b in zip(offsets, offsets[1:])]
+
+
 def test_long_pieces_follow_the_same_rule(ranks, monkeypatch):
     rnd = random.Random(6)
     pieces = [bytes(rnd.choice(b"abcehinorst") for _ in range(n)) for n in range(2, 120)] + [b"a" * n for n in range(2, 40)]
