@@ -42,8 +42,10 @@ STRIP = 64
 CROWD = 4096
 #: Bits in each bitmap of keys: 32 MB, whatever the size of the corpus.
 MARKS = 1 << 28
-#: 64-bit words of the bitmaps that one task puts together.
-PAGE = 1 << 14
+#: Bits of the bitmaps that one task puts together.
+PAGE = 1 << 20
+#: The bits of a key by which documents are found to share it.
+KEY = (1 << 38) - 1
 #: Bytes of strips in one suffix array, unless a single key has more.
 TOGETHER = 1_000_000
 
@@ -153,12 +155,50 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _page(words: pd.DataFrame) -> pd.DataFrame:
-    """One page of both bitmaps, compressed."""
-    marks = np.zeros((2, PAGE), "<i8")
-    marks[:, words["word"] % PAGE] = words["shared"], words["crowded"]
-    return pd.DataFrame({"page": [words["word"].iloc[0] // PAGE],
-                         "marks": [zlib.compress(marks.tobytes(), 1)]})
+def _packed_keys(texts: pd.Series, min_bytes: int) -> pd.DataFrame:
+    """``(page, keys)``: the keys of a batch of texts, five bytes each, by the page of the bitmaps they belong to.
+
+    A key is cut to 38 bits; two more tell whether several texts of the batch
+    have it and whether one of its strips marks it as crowded.
+    """
+    seen = []
+    for text in texts:
+        keys, _, _, crowd = strips((text or "").encode("utf-8", "surrogatepass"), min_bytes)
+        short = keys.view(np.uint64) & np.uint64(KEY)
+        seen.append(np.unique(short << np.uint64(1) | crowd))
+    marked = np.concatenate(seen) if seen else np.empty(0, np.uint64)
+    text = np.repeat(np.arange(len(seen)), [len(s) for s in seen])
+    order = np.argsort(marked, kind="stable")
+    short, crowd, text = marked[order] >> np.uint64(1), marked[order] & np.uint64(1), text[order]
+    edges = np.flatnonzero(np.concatenate([[True], short[1:] != short[:-1]]))[:len(short)]
+    if not len(edges):
+        return pd.DataFrame({"page": [], "keys": []})
+    several = np.minimum.reduceat(text, edges) != np.maximum.reduceat(text, edges)
+    packed = short[edges] << np.uint64(2) | np.maximum.reduceat(crowd, edges) << np.uint64(1) | several
+    page = ((short[edges] & np.uint64(MARKS - 1)) // np.uint64(PAGE)).astype(np.int64)
+    packed = packed[(order := np.argsort(page, kind="stable"))]
+    pages, starts = np.unique(page[order], return_index=True)
+    parts = np.split(packed, starts[1:])
+    return pd.DataFrame({"page": pages, "keys": [p.astype("<u4").tobytes() + (p >> np.uint64(32)).astype(np.uint8).tobytes()
+                                                 for p in parts]})
+
+
+def _page(rows: pd.DataFrame) -> pd.DataFrame:
+    """One page of both bitmaps, compressed: keys of several texts, and the crowded ones among them."""
+    found = []
+    for raw in rows["keys"]:
+        low = np.frombuffer(raw, "<u4", len(raw) // 5).astype(np.uint64)
+        found.append(low | np.frombuffer(raw, np.uint8, len(low), len(low) * 4).astype(np.uint64) << np.uint64(32))
+    packed = np.sort(np.concatenate(found))
+    key = packed >> np.uint64(2)
+    edges = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    shared = (np.diff(np.append(edges, len(key))) > 1) | (np.bitwise_or.reduceat(packed, edges) & np.uint64(1) > 0)
+    crowded = shared & (np.bitwise_or.reduceat(packed, edges) & np.uint64(2) > 0)
+    slots = (key[edges] % np.uint64(PAGE)).astype(np.int64)
+    marks = np.zeros((2, PAGE), bool)
+    marks[0, slots[shared]] = marks[1, slots[crowded]] = True
+    return pd.DataFrame({"page": [rows["page"].iloc[0]],
+                         "marks": [zlib.compress(np.packbits(marks, axis=1, bitorder="little").tobytes(), 1)]})
 
 
 def _held_strips(batch: pd.DataFrame, min_bytes: int, marks: np.ndarray) -> pd.DataFrame:
@@ -257,30 +297,19 @@ def versions(id_col: str, text_col: str) -> list[Column]:
 def marked_strips(rows: DataFrame, min_bytes: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """A function from batches of :func:`versions` to their strips that may repeat in another document of ``rows``."""
 
-    @pandas_udf("array<long>")
-    def keys_of(texts: pd.Series) -> pd.Series:
-        out = []
-        for text in texts:
-            keys, _, _, crowd = strips((text or "").encode("utf-8", "surrogatepass"), min_bytes)
-            # The sign tells whether the strip marks its key as crowded.
-            out.append(np.unique(np.where(crowd, keys | np.int64(-1 << 63), keys & np.int64((1 << 63) - 1))))
-        return pd.Series(out, dtype=object)
-
-    shared = rows.select("id", F.explode(keys_of("text")).alias("key")) \
-                 .select("id", F.col("key").bitwiseAND(F.lit((1 << 63) - 1)).alias("key"), (F.col("key") < 0).alias("crowd")) \
-                 .groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.max("crowd").alias("crowd")) \
-                 .where("first < last")
-    slot, bit = F.col("key").bitwiseAND(F.lit(MARKS - 1)), F.expr("shiftleft(1L, cast(slot & 63 as int))")
-    words = shared.select(slot.alias("slot"), "crowd").groupBy(F.shiftright("slot", 6).alias("word")) \
-                  .agg(F.bit_or(bit).alias("shared"), F.bit_or(F.when(F.col("crowd"), bit).otherwise(F.lit(0).cast("long"))).alias("crowded"))
-    sent = rows.sparkSession.sparkContext.broadcast(
-        [tuple(r) for r in words.groupBy(F.expr(f"word div {PAGE}").alias("page")).applyInPandas(_page, "page long, marks binary")
-         .collect()])
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield _packed_keys(batch["text"], min_bytes)
+
+    # Rows with the same id count as different texts here; keys marked for nothing cost time only.
+    pages = rows.select("text").mapInPandas(keys, "page long, keys binary").groupBy("page") \
+                .applyInPandas(_page, "page long, marks binary")
+    sent = rows.sparkSession.sparkContext.broadcast([tuple(r) for r in pages.collect()])
 
     def held(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         marked = np.zeros((2, MARKS // 8), np.uint8)
         for page, marks in sent.value:
-            marked[:, page * PAGE * 8:(page + 1) * PAGE * 8] = np.frombuffer(zlib.decompress(marks), np.uint8).reshape(2, -1)
+            marked[:, page * PAGE // 8:(page + 1) * PAGE // 8] = np.frombuffer(zlib.decompress(marks), np.uint8).reshape(2, -1)
         for batch in batches:
             for at in range(0, len(batch), 2000):
                 yield _held_strips(batch[at:at + 2000], min_bytes, marked)
