@@ -165,10 +165,10 @@ def _packed_keys(texts: pd.Series, min_bytes: int) -> pd.DataFrame:
     for text in texts:
         keys, _, _, crowd = strips((text or "").encode("utf-8", "surrogatepass"), min_bytes)
         short = keys.view(np.uint64) & np.uint64(KEY)
-        seen.append(np.unique(short << np.uint64(1) | crowd))
+        seen.append(short << np.uint64(1) | crowd)
     marked = np.concatenate(seen) if seen else np.empty(0, np.uint64)
     text = np.repeat(np.arange(len(seen)), [len(s) for s in seen])
-    order = np.argsort(marked, kind="stable")
+    order = np.argsort(marked)
     short, crowd, text = marked[order] >> np.uint64(1), marked[order] & np.uint64(1), text[order]
     edges = np.flatnonzero(np.concatenate([[True], short[1:] != short[:-1]]))[:len(short)]
     if not len(edges):
@@ -255,7 +255,10 @@ def _repeats(batches: Iterator[pd.DataFrame], min_bytes: int) -> Iterator[pd.Dat
 
     def found_in_texts(rows: pd.DataFrame) -> pd.DataFrame:
         texts, first = rows["strip"].tolist(), rows["first"].to_numpy()
-        text, start, length, least = maximal_repeats(texts, first, min_bytes)
+        # A strip alone with its key has no other text to share a window with.
+        met = np.flatnonzero(rows["key"].duplicated(keep=False))
+        text, start, length, least = maximal_repeats([texts[i] for i in met], first[met], min_bytes)
+        text = met[text]
         # The first document of every window; runs with the same one become a span.
         sizes = np.array([len(t) for t in texts]) - min_bytes + 1
         begin = np.cumsum(sizes) - sizes
@@ -268,7 +271,7 @@ def _repeats(batches: Iterator[pd.DataFrame], min_bytes: int) -> Iterator[pd.Dat
         held = earliest[edges] < rows["last"].to_numpy()[owner[edges]]
         edges, ends = edges[held], ends[held]
         own = owner[edges]
-        return pd.DataFrame({"digest": rows["strip"].iloc[own].map(xxhash.xxh3_128_digest).to_numpy(), "from": edges - begin[own],
+        return pd.DataFrame({"digest": [xxhash.xxh3_128_digest(texts[i]) for i in own.tolist()], "from": edges - begin[own],
                              "to": ends - begin[own] + min_bytes - 1, "least": earliest[edges]})
 
     waiting, size = [], 0
@@ -344,7 +347,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for found in held(batches):
-            yield found[["id", "version", "start"]].assign(digest=found["strip"].map(xxhash.xxh3_128_digest))
+            yield found[["id", "version", "start"]].assign(digest=list(map(xxhash.xxh3_128_digest, found["strip"])))
 
     parts = cut_lineage(dealt_strips(rows, held).repartition("key").sortWithinPartitions("key")
                         .mapInPandas(lambda batches: _repeats(batches, min_bytes),
