@@ -352,6 +352,9 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     parts = cut_lineage(dealt_strips(rows, held).repartition("key").sortWithinPartitions("key")
                         .mapInPandas(lambda batches: _repeats(batches, min_bytes),
                                      "digest binary, `from` int, `to` int, least long"))
+    # Spark deletes the shuffled strips once their plan is collected; without this they would still fill the
+    # disks when the documents travel.
+    docs.sparkSession.sparkContext._jvm.System.gc()
     return rows.mapInPandas(places, "id long, version long, start int, digest binary").join(parts, "digest") \
                .where(F.col("id") > F.col("least")) \
                .select("id", "version", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")) \
