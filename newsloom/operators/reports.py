@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsloom.functions.keywords import KEYWORD_LEXICON, classification_text, keyword_scores
 from newsloom.functions.timestamps import parse_timestamp
 
 KNOWN_SOURCE_TYPES = ["rss", "newsapi", "reddit", "scraping", "twitter"]
@@ -149,3 +150,32 @@ def ledger_growth(items: DataFrame, ledger: DataFrame, runs: DataFrame) -> DataF
         F.coalesce(F.try_divide(F.col("already_known").cast("double"), F.col("fingerprints")), F.lit(0.0))
         .alias("known_share"),
         F.col("ledger_before").cast("long").alias("ledger_before"))
+
+
+def keyword_audit(articles: DataFrame, lexicon=KEYWORD_LEXICON) -> DataFrame:
+    """What each keyword of the category labels matches, one row per keyword.
+
+    ``articles(source_type, title, summary, category)`` holds one row each.
+    ``inside`` counts articles that have the keyword only within longer words,
+    ``decisive`` those whose label would change without it, ``rated`` those
+    with a given category and ``agreeing`` those where it is the keyword's own.
+    """
+    words = [F.struct(F.lit(label).alias("category"), F.lit(word).alias("keyword"))
+             for label, listed in lexicon for word in dict.fromkeys(listed)]
+    scored = articles.select(F.col("category").alias("given"), classification_text().alias("text"))
+    ranked = F.sort_array(F.array(*[
+        F.struct(score.alias("score"), F.lit(-i).alias("place"), F.lit(label).alias("label"))
+        for i, ((label, _), score) in enumerate(zip(lexicon, keyword_scores(F.col("text"), lexicon)))]), asc=False)
+    scored = scored.withColumn("best", ranked[0]).withColumn("second", ranked[1])
+    # One keyword less, and the label goes: to the next category, or to none.
+    one_less = F.struct((F.col("best.score") - 1).alias("score"), F.col("best.place").alias("place"), F.col("best.label").alias("label"))
+    scored = scored.withColumn("narrow", (F.col("best.score") == 1) | (F.col("second") > one_less))
+    found = scored.withColumn("word", F.explode(F.filter(F.array(*words), lambda w: F.contains(F.col("text"), w["keyword"]))))
+    alone = F.regexp_like("text", F.concat(F.lit(r"(?<![\p{L}\p{M}])\Q"), F.col("word.keyword"), F.lit(r"\E(?![\p{L}\p{M}])")))
+    rated = F.coalesce(F.col("given") != "", F.lit(False))
+    counts = found.groupBy("word").agg(
+        F.count(F.lit(1)).alias("articles"), F.count_if(~alone).alias("inside"),
+        F.count_if(F.col("narrow") & (F.col("best.label") == F.col("word.category"))).alias("decisive"),
+        F.count_if(rated).alias("rated"), F.count_if(rated & (F.col("given") == F.col("word.category"))).alias("agreeing"))
+    every = articles.sparkSession.range(1).select(F.explode(F.array(*words)).alias("word"))
+    return every.join(counts, "word", "left").fillna(0).select("word.*", "articles", "inside", "decisive", "rated", "agreeing")

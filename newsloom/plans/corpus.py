@@ -214,6 +214,12 @@ def source_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.source_share(tables.landed_items(spark, tables_dir))
 
 
+def keyword_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every keyword behind the category labels matches in the articles, each article once."""
+    first = first_wins(fingerprinted(spark, tables_dir), ["content_hash"], ROW_ID, ["source_type", "title", "summary", "category"])
+    return reports.keyword_audit(first)
+
+
 def freshness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Oldest and newest publication dates and how many are under 24 h old."""
     return reports.freshness_profile(articles(spark, tables_dir))
