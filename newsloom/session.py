@@ -145,3 +145,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     out = kept.checkpoint(eager=True)
     kept.unpersist()
     return out
+
+
+#: Makes Spark delete the shuffle files of a query as soon as the query has ended.
+_TIDY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table in the shared folder and return it as read from there.
+
+    Unlike after :func:`cut_lineage`, the shuffle files behind ``df`` are gone
+    afterwards, so that a job of several large shuffles never holds them all.
+    """
+    spark, path = df.sparkSession, work_dir(df.sparkSession, name)
+    before = spark.conf.get(_TIDY, None)
+    spark.conf.set(_TIDY, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_TIDY)
+        else:
+            spark.conf.set(_TIDY, before)
+    return spark.read.schema(df.schema).parquet(path)
