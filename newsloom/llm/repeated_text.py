@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from newsloom.session import cut_lineage, ship_package
+from newsloom.session import ship_package, stored
 
 Q = 16
 #: Windows in a strip at most, which bounds the suffixes that are sorted.
@@ -349,12 +349,10 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for found in held(batches):
             yield found[["id", "version", "start"]].assign(digest=list(map(xxhash.xxh3_128_digest, found["strip"])))
 
-    parts = cut_lineage(dealt_strips(rows, held).repartition("key").sortWithinPartitions("key")
-                        .mapInPandas(lambda batches: _repeats(batches, min_bytes),
-                                     "digest binary, `from` int, `to` int, least long"))
-    # Spark deletes the shuffled strips once their plan is collected; without this they would still fill the
-    # disks when the documents travel.
-    docs.sparkSession.sparkContext._jvm.System.gc()
+    # Stored, so that the shuffled strips are off the disks before the documents travel.
+    parts = stored(dealt_strips(rows, held).repartition("key").sortWithinPartitions("key")
+                   .mapInPandas(lambda batches: _repeats(batches, min_bytes),
+                                "digest binary, `from` int, `to` int, least long"), "repeats")
     return rows.mapInPandas(places, "id long, version long, start int, digest binary").join(parts, "digest") \
                .where(F.col("id") > F.col("least")) \
                .select("id", "version", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")) \
