@@ -46,18 +46,22 @@ MARKS = 1 << 28
 PAGE = 1 << 20
 #: The bits of a key by which documents are found to share it.
 KEY = (1 << 38) - 1
+#: Bytes of text cut into strips at a time, unless a single text has more.
+AT_ONCE = 60_000
 #: Bytes of strips in one suffix array, unless a single key has more.
 TOGETHER = 1_000_000
 
 
-def strips(data: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``(key, start, end, crowd)`` of the strips that hold all windows of ``min_bytes`` between them.
+def strips(texts: list[bytes], min_bytes: int) -> tuple[np.ndarray, ...]:
+    """``(text, key, start, end, crowd)`` of the strips that hold all windows of ``min_bytes`` between them.
 
     ``crowd`` depends on the text of the strip alone and is true for one text in :data:`CROWD`.
     """
-    if len(data) < min_bytes:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
-    raw = np.frombuffer(data, np.uint8)
+    sizes = np.array([len(t) for t in texts], dtype=np.int64)
+    begin, windows = np.cumsum(sizes) - sizes, np.maximum(sizes - min_bytes + 1, 0)
+    if not windows.any():
+        return *(np.empty(0, np.int64) for _ in range(4)), np.empty(0, bool)
+    raw = np.frombuffer(b"".join(texts), np.uint8)
     words = np.lib.stride_tricks.as_strided(raw[:8].view("<u8"), (len(raw) - 7,), (1,))
     least = words[:len(raw) - Q + 1] * np.uint64(0x9E3779B97F4A7C15) ^ words[Q - 8:] * np.uint64(0xC2B2AE3D27D4EB4F)
     least ^= least >> np.uint64(32)
@@ -68,15 +72,35 @@ def strips(data: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndar
         least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
     if width > reach:
         least = np.minimum(least[:reach - width], least[width - reach:])
-    edges = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    sizes = np.diff(np.append(edges, len(least)))
-    pieces = -(-sizes // STRIP)
+    # Strips also end with the last window of a text; what follows up to the next text is left out.
+    turns = np.ones(len(raw) + 1, bool)
+    turns[1:len(least)] = least[1:] != least[:-1]
+    turns[begin] = turns[begin + windows] = True
+    edges = np.flatnonzero(turns[:len(least)])
+    lengths = np.diff(np.append(edges, len(least)))
+    text = np.searchsorted(begin, edges, side="right") - 1
+    inside = edges < (begin + windows)[text]
+    edges, lengths, text = edges[inside], lengths[inside], text[inside]
+    pieces = -(-lengths // STRIP)
     nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    starts = np.repeat(edges, pieces) + nth * STRIP
-    ends = np.append(starts[1:], len(least)) + min_bytes - 1
+    starts, text = np.repeat(edges, pieces) + nth * STRIP, np.repeat(text, pieces)
+    ends = starts + np.minimum(np.repeat(lengths, pieces) - nth * STRIP, STRIP) + min_bytes - 1
     whole = sums[ends - Q + 1] - sums[starts]
     whole = (whole ^ whole >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
-    return least[starts].view(np.int64), starts, ends, whole % np.uint64(CROWD) == 0
+    return text, least[starts].view(np.int64), starts - begin[text], ends - begin[text], whole % np.uint64(CROWD) == 0
+
+
+def encoded(texts: pd.Series) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts as UTF-8 in groups of about :data:`AT_ONCE` bytes, each with the number of its first text."""
+    first, group, size = 0, [], 0
+    for number, text in enumerate(texts):
+        group.append((text or "").encode("utf-8", "surrogatepass"))
+        size += len(group[-1])
+        if size >= AT_ONCE:
+            yield first, group
+            first, group, size = number + 1, [], 0
+    if group:
+        yield first, group
 
 
 def suffix_array(data: np.ndarray, left: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,13 +185,12 @@ def _packed_keys(texts: pd.Series, min_bytes: int) -> pd.DataFrame:
     A key is cut to 38 bits; two more tell whether several texts of the batch
     have it and whether one of its strips marks it as crowded.
     """
-    seen = []
-    for text in texts:
-        keys, _, _, crowd = strips((text or "").encode("utf-8", "surrogatepass"), min_bytes)
-        short = keys.view(np.uint64) & np.uint64(KEY)
-        seen.append(short << np.uint64(1) | crowd)
-    marked = np.concatenate(seen) if seen else np.empty(0, np.uint64)
-    text = np.repeat(np.arange(len(seen)), [len(s) for s in seen])
+    seen, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for first, group in encoded(texts):
+        text, keys, _, _, crowd = strips(group, min_bytes)
+        seen.append((keys.view(np.uint64) & np.uint64(KEY)) << np.uint64(1) | crowd)
+        owners.append(text + first)
+    marked, text = np.concatenate(seen), np.concatenate(owners)
     order = np.argsort(marked)
     short, crowd, text = marked[order] >> np.uint64(1), marked[order] & np.uint64(1), text[order]
     edges = np.flatnonzero(np.concatenate([[True], short[1:] != short[:-1]]))[:len(short)]
@@ -207,23 +230,23 @@ def _held_strips(batch: pd.DataFrame, min_bytes: int, marks: np.ndarray) -> pd.D
     Those with a crowded key come as single windows, and these as digests
     shorter than any text.
     """
-    counts, starts_, keys_, held = [], [], [], []
-    for text in batch["text"]:
-        data = (text or "").encode("utf-8", "surrogatepass")
-        keys, starts, ends, _ = strips(data, min_bytes)
+    owners, starts_, keys_, held = [], [], [], []
+    for first, group in encoded(batch["text"]):
+        text, keys, starts, ends, _ = strips(group, min_bytes)
         slot = _slots(keys)
         shared, crowded = (marks[:, slot >> 3] >> (slot & 7) & 1).astype(bool)
         chosen = np.flatnonzero(shared & ~crowded)
-        held += [data[a:b] for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist())]
-        first, windows = starts[crowded], (ends - starts)[crowded] - min_bytes + 1
-        single = np.repeat(first - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
-        digests = [xxhash.xxh3_128_digest(data[a:a + min_bytes])[:Q - 1] for a in single.tolist()]
+        held += [group[t][a:b] for t, a, b in zip(text[chosen].tolist(), starts[chosen].tolist(), ends[chosen].tolist())]
+        begin, windows = starts[crowded], (ends - starts)[crowded] - min_bytes + 1
+        single = np.repeat(begin - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
+        own = np.repeat(text[crowded], windows)
+        digests = [xxhash.xxh3_128_digest(group[t][a:a + min_bytes])[:Q - 1] for t, a in zip(own.tolist(), single.tolist())]
         held += digests
-        counts.append(len(chosen) + len(single))
-        starts_.append(np.concatenate([starts[chosen], single]))
-        keys_.append(np.concatenate([keys[chosen], np.array([int.from_bytes(d[:8], "little", signed=True) for d in digests],
-                                                            np.int64)]))
-    return pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), counts), "version": np.repeat(batch["version"].to_numpy(), counts),
+        owners += [text[chosen] + first, own + first]
+        starts_ += [starts[chosen], single]
+        keys_ += [keys[chosen], np.array([int.from_bytes(d[:8], "little", signed=True) for d in digests], np.int64)]
+    owner = np.concatenate(owners)
+    return pd.DataFrame({"id": batch["id"].to_numpy()[owner], "version": batch["version"].to_numpy()[owner],
                          "start": np.concatenate(starts_), "key": np.concatenate(keys_), "strip": pd.Series(held, dtype=object)})
 
 
