@@ -5,7 +5,7 @@ most ``max_edits`` edits per character.  Each edit can spoil only the few
 character q-grams that cover it, so a true match keeps a known number of the
 passage's q-grams, all near one diagonal (text position minus passage
 position).  Shared q-grams are counted in overlapping diagonal bands; bands
-that reach the number are aligned to decide.
+that reach the number are aligned to decide, neighbouring ones together.
 
 Documents are searched where they lie; only the passages travel, in blocks of
 bounded size.
@@ -32,6 +32,8 @@ STEP = 4
 PIECE = 400
 #: Bytes of text searched at a time; a longer text is searched in overlapping parts.
 PART = 1_000_000
+#: Shared q-grams counted at a time.
+HITS = 4_000_000
 #: Bytes of benchmark text sent to the tasks at a time.
 BLOCK_BYTES = 8_000_000
 
@@ -112,22 +114,35 @@ class Passages:
         return (codes * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(44)
 
     def _bands(self, data: np.ndarray) -> np.ndarray:
-        """``(piece, first diagonal)`` of every band with enough shared q-grams."""
+        """``(piece, first diagonal, diagonals)`` of the bands with enough shared q-grams, neighbours joined."""
         codes = _codes(data)
         at = np.flatnonzero(self.seen[self._slot(codes)])
         found = np.minimum(np.searchsorted(self.codes, codes[at]), len(self.codes) - 1)
         real = self.codes[found] == codes[at]
         at, found = at[real], found[real]
+        # A long run of one character shares each of its q-grams with many places of a piece: count by parts.
+        part = np.cumsum(self.count[found]) // HITS
+        edges = np.searchsorted(part, np.arange(1, part.max(initial=0) + 1))
+        counted = [self._halves(a, f) for a, f in zip(np.split(at, edges), np.split(found, edges))]
+        halves, inverse = np.unique(np.concatenate([h for h, _ in counted]), return_inverse=True)
+        shared = np.bincount(inverse, np.concatenate([n for _, n in counted]), len(halves) + 1).astype(np.int64)
+        # Bands are twice as wide as edits can move a match, and start every half of that.
+        keys = np.union1d(halves, halves - 1)
+        total = np.zeros(len(keys), np.int64)
+        for half in (keys, keys + 1):
+            slot = np.searchsorted(halves, half)
+            total += np.where(np.append(halves, -1)[slot] == half, shared[slot], 0)
+        keys = keys[total >= self.needed[keys >> 32]]
+        first = np.flatnonzero(np.diff(keys, prepend=-2) != 1)
+        bands = np.diff(np.append(first, len(keys)))
+        return np.stack([keys[first] >> 32, (keys[first] & 0xFFFFFFFF) * self.width - self.shift, (bands + 1) * self.width], axis=1)
+
+    def _halves(self, at: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The half bands of the q-grams found at some places of a text, and how many each has."""
         times = self.count[found]
-        entry = np.repeat(self.first[found], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        piece = self.piece[entry]
+        entry = np.repeat(self.first[found] - np.cumsum(times) + times, times) + np.arange(times.sum())
         diagonal = np.repeat(at, times) - self.place[entry] + self.shift
-        # Bands are twice as wide as edits can move a match, and start every half of that.
-        half = diagonal // self.width
-        keys = np.concatenate([piece * (1 << 32) + half, piece * (1 << 32) + half - 1])
-        keys, shared = np.unique(keys, return_counts=True)
-        keys = keys[shared >= self.needed[keys >> 32]]
-        return np.stack([keys >> 32, (keys & 0xFFFFFFFF) * self.width - self.shift], axis=1)
+        return np.unique(self.piece[entry] * (1 << 32) + diagonal // self.width, return_counts=True)
 
     def find_all(self, texts: list[str | None]) -> list[list[Match]]:
         """For each text, the best match of every item that occurs in it."""
@@ -140,28 +155,40 @@ class Passages:
     def _search(self, owner: list[int], base: list[int], part: list[bytes], best: list[dict[int, Match]]) -> None:
         """Search several texts, or parts of texts, in one array; the gaps cost more edits than are allowed."""
         gap = bytes(self.width + Q)
-        starts = np.cumsum([0] + [len(p) + len(gap) for p in part])
-        joined = gap.join(part) + gap
+        sizes = np.array([len(p) for p in part])
+        starts = np.cumsum(sizes + len(gap)) - sizes
+        joined = gap + gap.join(part) + gap
         data = np.frombuffer(joined, np.uint8)
-        for number, diagonal in self._bands(data).tolist():
-            piece, allowed = self.pieces[number], int(self.edits[number])
-            low, shifts = max(0, diagonal - allowed), 2 * (self.width + allowed)
-            high = low + len(piece) + shifts + allowed
-            exact = joined.find(piece.tobytes(), low, high)
-            if exact >= 0:
-                start, end, edits = exact, exact + len(piece), 0
-            else:
-                edits, length = align(piece, data[low:high].astype(np.int64), shifts)
-                if edits > allowed:
+        for number, diagonal, width in self._bands(data).tolist():
+            allowed = int(self.edits[number])
+            low, high = diagonal - allowed, diagonal + width + allowed
+            # Joined bands may reach over several short texts, and each has a match of its own.
+            last = np.searchsorted(starts, high + len(self.pieces[number]), side="right")
+            for k in range(max(0, np.searchsorted(starts, low, side="right") - 1), last):
+                begin, end = int(starts[k]), int(starts[k] + sizes[k])
+                found = self._best_in(joined, data, number, max(low, begin - allowed), min(high, end), end + allowed)
+                if found is None:
                     continue
-                end = low + length
-                start = end - _matched_length(piece[::-1], data[max(0, end - len(piece) - allowed):end][::-1])
-            k = int(np.searchsorted(starts, (start + end) // 2, side="right")) - 1
-            start, end = (min(max(0, x - int(starts[k])), len(part[k])) + base[k] for x in (start, end))
-            match = Match(self.item_of[number], start, end, edits)
-            known = best[owner[k]].get(match.item)
-            if known is None or (edits, start) < (known.edits, known.start):
-                best[owner[k]][match.item] = match
+                edits, start, end = found[0], *(min(max(0, x - begin), len(part[k])) + base[k] for x in found[1:])
+                match = Match(self.item_of[number], start, end, edits)
+                known = best[owner[k]].get(match.item)
+                if known is None or (edits, start) < (known.edits, known.start):
+                    best[owner[k]][match.item] = match
+
+    def _best_in(self, joined: bytes, data: np.ndarray, number: int, low: int, high: int, stop: int) -> tuple[int, int, int] | None:
+        """``(edits, start, end)`` of the best match of a piece that starts from ``low`` to ``high`` and ends by ``stop``."""
+        piece, allowed = self.pieces[number], int(self.edits[number])
+        stop = min(stop, high + len(piece) + allowed)
+        if high <= low or stop - low < len(piece) - allowed:
+            return None
+        exact = joined.find(piece.tobytes(), low, stop)
+        if exact >= 0:
+            return 0, exact, exact + len(piece)
+        edits, length = align(piece, data[low:stop].astype(np.int64), high - low)
+        if edits > allowed:
+            return None
+        end = low + length
+        return edits, end - _matched_length(piece[::-1], data[max(0, end - len(piece) - allowed):end][::-1]), end
 
 
 def _matched_length(piece: np.ndarray, text: np.ndarray) -> int:
