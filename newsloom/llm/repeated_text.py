@@ -119,6 +119,20 @@ def suffix_array(data: np.ndarray, left: np.ndarray, starts: np.ndarray) -> tupl
     return order, np.concatenate([[0], np.minimum(shared, np.minimum(left[order[1:]], left[order[:-1]]))])[:len(order)]
 
 
+def with_partner(data: np.ndarray, starts: np.ndarray, min_bytes: int) -> np.ndarray:
+    """Those of ``starts`` whose next ``min_bytes`` occur at another of them too, and hardly any others."""
+    if not len(starts):
+        return starts
+    words = np.lib.stride_tricks.as_strided(data[:8].view("<u8"), (len(data) - 7,), (1,)) * np.uint64(0x9E3779B97F4A7C15)
+    words ^= words >> np.uint64(32)
+    words *= np.uint64(0xD6E8FEB86659FD93)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words)])
+    windows = sums[starts + min_bytes - 7] - sums[starts]
+    order = np.argsort(windows)
+    same = np.diff(windows[order]) == 0
+    return starts[np.sort(order[np.append(same, False) | np.append(False, same)])]
+
+
 def maximal_repeats(texts: list[bytes], first: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
     """All occurrences of all maximal repeats: ``(text, start, length, first document of the group)``."""
     sizes = np.array([len(t) for t in texts], dtype=np.int64)
@@ -126,13 +140,13 @@ def maximal_repeats(texts: list[bytes], first: np.ndarray, min_bytes: int) -> tu
     begin = np.cumsum(sizes) - sizes
     data = np.frombuffer(b"".join(texts), np.uint8)
     left = (begin + sizes)[owner] - np.arange(len(data))
-    order, shared = suffix_array(data, left, np.flatnonzero(left >= min_bytes))
+    order, shared = suffix_array(data, left, with_partner(data, np.flatnonzero(left >= min_bytes), min_bytes))
     # What precedes each suffix; the start of a text can be extended by nothing.
     before = np.where(order == begin[owner[order]], -1, data[order - 1].astype(np.int64))
     turns = np.cumsum(np.concatenate([[0], (before[1:] != before[:-1]) | (before[1:] < 0)]))
     doc = first[owner[order]]
     lows, highs, lengths = [], [], []
-    # Runs of suffixes that share min_bytes; the rest of the array has no repeat.
+    # Runs of suffixes that share min_bytes; between them the array has no repeat.
     inside = np.flatnonzero(shared >= min_bytes)
     stack: list[tuple[int, int]] = []
     last = -2
@@ -256,6 +270,10 @@ def _merged_strips(rows: pd.DataFrame) -> pd.DataFrame:
     return groups.reset_index()[["key", "strip", "first", "last"]]
 
 
+def _lengths(rows: pd.DataFrame) -> np.ndarray:
+    return np.fromiter(map(len, rows["strip"]), np.int64, len(rows))
+
+
 def _slots(keys: np.ndarray) -> np.ndarray:
     return (keys.view(np.uint64) % np.uint64(MARKS)).astype(np.int64)
 
@@ -265,7 +283,7 @@ def _repeats(batches: Iterator[pd.DataFrame], min_bytes: int) -> Iterator[pd.Dat
 
     def found(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         rows = _merged_strips(rows)
-        single = rows["strip"].map(len) < Q
+        single = _lengths(rows) < Q
         if single.any():
             yield found_windows(rows[single])
         if not single.all():
@@ -300,7 +318,7 @@ def _repeats(batches: Iterator[pd.DataFrame], min_bytes: int) -> Iterator[pd.Dat
     waiting, size = [], 0
     for batch in batches:
         waiting.append(batch)
-        size += batch["strip"].map(len).sum()
+        size += _lengths(batch).sum()
         if size >= TOGETHER:
             rows = pd.concat(waiting, ignore_index=True)
             # The strips of the last key may go on in the next batch.
@@ -308,7 +326,7 @@ def _repeats(batches: Iterator[pd.DataFrame], min_bytes: int) -> Iterator[pd.Dat
             if whole.any():
                 yield from found(rows[whole])
             waiting = [_merged_strips(rows[~whole])]
-            size = waiting[0]["strip"].map(len).sum()
+            size = _lengths(waiting[0]).sum()
     if waiting:
         rows = pd.concat(waiting, ignore_index=True)
         if len(rows):
