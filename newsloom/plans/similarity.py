@@ -7,16 +7,22 @@ all pairs:
 
 1. Titles with the same gram set are collapsed first; they are trivially
    similar and join one group without forming pairs.
-2. Prefix filtering: with grams ordered from rarest to most common, two sets
-   with Jaccard >= t must share a gram among the first ``m - ceil(t*m) + 1``
-   grams of each (``m`` the set size).  Candidates come from an equi-join on
-   those prefix grams, which are rare by construction, plus a size filter.
-3. Of many near-identical titles nearly all pairs would be candidates, though
+2. All possible grams are dealt into bins by their hash, into more bins than
+   two similar sets can have different grams.  So some bins hold exactly the
+   same grams of both.  A key stands for what a set has in a bin; several grams
+   at once hardly ever agree by chance, however many titles there are.
+3. Similar sets agree in more than one bin.  Each set therefore leaves out the
+   keys that most others share, as many as it can without losing a partner.
+4. Sets that share a key with a crowd, such as that of an empty bin,
+   must also share a gram among the first ``m - ceil(t*m) + 1`` of each (``m``
+   the set size), with grams ordered from rarest to most common.
+5. Of many near-identical titles nearly all pairs would be candidates, though
    far fewer links hold them together.  Every set is therefore compared with a
-   few pivots drawn for each of its prefix grams first.
-4. Sets joined that way need no further comparison with each other; candidates
+   few pivots drawn for each of its keys first.  The draw prefers the same sets
+   for all keys, so that a group has few pivots however many keys it shares.
+6. Sets joined that way need no further comparison with each other; candidates
    are formed only between the parts found so far, so none is missed.
-5. Every candidate is verified with the exact intersection size, and groups
+7. Every candidate is verified with the exact intersection size, and groups
    are the connected components of the verified links.
 """
 
@@ -34,8 +40,14 @@ from newsloom.operators.dedup import first_wins
 from newsloom.session import cut_lineage
 from newsloom.sources import tables
 
-#: Sets drawn for each prefix gram that all others with the gram are compared with.
+#: Sets drawn for each key that all others with the key are compared with.
 PIVOTS = 3
+#: Sets with the same key from which on they must share a rare gram too.
+CROWD = 50
+#: Sets are keyed by classes of size, each so many times as wide as the one before.
+STEP = 1.25
+#: Sets keyed in one task.
+SETS_AT_ONCE = 20_000
 
 
 def char_grams(col, n: int = 5):
@@ -50,40 +62,101 @@ def char_grams(col, n: int = 5):
     return F.when(F.char_length(s) >= n, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
+def sketch(grams: str):
+    """64 bits, each telling whether an odd number of the grams falls to it."""
+    return F.expr(f"aggregate({grams}, 0L, (now, g) -> now ^ shiftleft(1L, cast(pmod(xxhash64(g), 64) as int)))")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, num: int, den: int, n: int) -> DataFrame:
     """Those ``pairs(src, dst, ...)`` of gram sets whose Jaccard similarity is at least ``num / den``."""
-    grams = sets.select("set_key", "grams", "m")
-    return pairs.join(grams.toDF("src", "ga", "ma"), "src").join(grams.toDF("dst", "gb", "mb"), "dst") \
-                .where(F.size(F.array_intersect("ga", "gb")) * (num + den) >= F.lit(num) * (F.col("ma") + F.col("mb"))) \
-                .select(*pairs.columns)
+    texts = sets.select("set_key", "clean", "m", "sketch")
+    # Sketches differ in no more bits than the sets do in grams, which settles most pairs before any gram is cut.
+    near = F.bit_count(F.col("sa").bitwiseXOR(F.col("sb"))) * (num + den) <= (F.col("ma") + F.col("mb")) * (den - num)
+    common = F.size(F.array_intersect(char_grams(F.col("ta"), n), char_grams(F.col("tb"), n)))
+    return pairs.join(texts.toDF("src", "ta", "ma", "sa"), "src").join(texts.toDF("dst", "tb", "mb", "sb"), "dst") \
+                .where(near & (common * (num + den) >= F.lit(num) * (F.col("ma") + F.col("mb")))).select(*pairs.columns)
 
 
 def _close_in_size(a: str, b: str, num: int, den: int):
     return F.least(a, b) * den >= F.greatest(a, b) * num
 
 
-def pivot_pairs(prefixes: DataFrame, num: int, den: int) -> DataFrame:
-    """Each set with the ``PIVOTS`` sets drawn for every prefix gram it has: a number of pairs in line with the sets."""
-    drawn = Window.partitionBy("gram").orderBy(F.xxhash64("gram", "set_key"), "set_key")
-    pivots = prefixes.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= PIVOTS) \
-                     .select("gram", F.col("set_key").alias("dst"), F.col("m").alias("pivot_m"))
-    return prefixes.join(pivots, "gram").where((F.col("set_key") != F.col("dst")) & _close_in_size("m", "pivot_m", num, den)) \
+def bin_keys(sets: DataFrame, num: int, den: int, n: int) -> DataFrame:
+    """``sets(set_key, clean, m)`` -> ``(set_key, m, class, bins, key)``, a key for each bin of each class of size.
+
+    A set is keyed for its own class and for those that hold larger partners.
+    """
+    at = lambda size: F.floor(F.log(size) / F.log(F.lit(STEP))).cast("int")
+    most = F.floor(2 * F.pow(F.lit(STEP), F.col("class") + 1) * (den - num) / (den + num))
+    # Dealt out by set beforehand, so that what a set has in each bin is gathered without moving its grams.
+    dealt = sets.select("set_key", "m", "clean").repartition(sets.count() // SETS_AT_ONCE + 1, "set_key")
+    classes = dealt.select("set_key", "m", F.transform(char_grams(F.col("clean"), n), lambda g: F.xxhash64(g)).alias("hashes"),
+                           F.explode(F.sequence(at(F.col("m")), at(F.floor(F.col("m") * den / num)))).alias("class")) \
+                   .withColumn("bins", (most + 2 + F.floor(most * 0.3)).cast("int"))
+    in_bin = lambda i, h: F.struct(i.cast("int").alias("bin"), h.cast("long").alias("hash"))
+    placed = F.concat(F.transform("hashes", lambda h: in_bin(F.pmod(h, F.col("bins")), h)),
+                      F.transform(F.sequence(F.lit(0), F.col("bins") - 1), lambda i: in_bin(i, F.lit(0))))  # no bin is missing
+    return classes.select("set_key", "m", "class", "bins", F.explode(placed).alias("p")) \
+                  .groupBy("set_key", "m", "class", "bins", "p.bin").agg(F.bit_xor("p.hash").alias("content")) \
+                  .select("set_key", "m", "class", "bins", F.xxhash64("class", "bin", "content").alias("key"))
+
+
+def shared_keys(keys: DataFrame, num: int, den: int) -> DataFrame:
+    """``(set_key, m, key, holders)`` of those :func:`bin_keys` by which every set still meets each partner.
+
+    Two sets differ in at most ``apart`` bins.  With keys in one order for all,
+    rarest first, partners share one of the first ``apart + 1`` of each.
+    """
+    held = keys.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") > 1)
+    largest = F.least(F.floor(F.col("m") * den / num), F.floor(F.pow(F.lit(STEP), F.col("class") + 1)))
+    apart = F.floor((F.col("m") + largest) * (den - num) / (den + num))
+    # Keys that no other set has come first in that order and lead to nobody.
+    left = F.greatest(apart + 1 - (F.col("bins") - F.size("common")), F.lit(0)).cast("int")
+    return keys.join(held, "key").groupBy("set_key", "m", "class", "bins") \
+               .agg(F.sort_array(F.collect_list(F.struct("holders", "key"))).alias("common")) \
+               .select("set_key", "m", F.explode(F.slice("common", F.lit(1), left)).alias("k")).select("set_key", "m", "k.key", "k.holders")
+
+
+def rare_grams(sets: DataFrame, num: int, den: int, n: int) -> DataFrame:
+    """``(set_key, gram)``: as many of each set's rarest grams as two similar sets need to share one."""
+    occ = sets.select("set_key", "m", F.explode(char_grams(F.col("clean"), n)).alias("gram"))
+    freq = occ.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
+    ordered = occ.join(freq, "gram").groupBy("set_key", "m").agg(F.sort_array(F.collect_list(F.struct("freq", "gram"))).alias("_o"))
+    prefix_len = F.col("m") - F.expr(f"cast(({num} * m + {den} - 1) div {den} as int)") + 1
+    return ordered.select("set_key", F.explode(F.slice("_o.gram", F.lit(1), prefix_len)).alias("gram"))
+
+
+def meeting_keys(sets: DataFrame, num: int, den: int, n: int) -> DataFrame:
+    """``(key, set_key, m)``: any two similar sets have a key in common, and few others have."""
+    keys = cut_lineage(shared_keys(bin_keys(sets, num, den, n), num, den))
+    crowded = keys.where(F.col("holders") >= CROWD)
+    grams = rare_grams(sets.join(crowded.select("set_key").distinct(), "set_key", "left_semi"), num, den, n)
+    return keys.where(F.col("holders") < CROWD).select("key", "set_key", "m") \
+               .unionByName(crowded.join(grams, "set_key").select(F.xxhash64("key", "gram").alias("key"), "set_key", "m"))
+
+
+def pivot_pairs(keys: DataFrame, num: int, den: int) -> DataFrame:
+    """Each set with the ``PIVOTS`` sets drawn for every key it has: a number of pairs in line with the sets."""
+    drawn = Window.partitionBy("key").orderBy(F.xxhash64("set_key"), "set_key")
+    pivots = keys.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= PIVOTS) \
+                     .select("key", F.col("set_key").alias("dst"), F.col("m").alias("pivot_m"))
+    return keys.join(pivots, "key").where((F.col("set_key") != F.col("dst")) & _close_in_size("m", "pivot_m", num, den)) \
                    .select(F.greatest("set_key", "dst").alias("src"), F.least("set_key", "dst").alias("dst")).distinct()
 
 
-def pairs_between(prefixes: DataFrame, num: int, den: int) -> DataFrame:
+def pairs_between(keys: DataFrame, num: int, den: int) -> DataFrame:
     """Candidate pairs of sets with different ``part``, as ``(src, dst, src_part, dst_part)``.
 
-    Parts that share a prefix gram meet first, then their members, so that no
+    Parts that share a key meet first, then their members, so that no
     pair within a part is ever formed.
     """
-    met = prefixes.select("gram", "part").distinct()
-    parts = met.withColumnRenamed("part", "src_part").join(met.withColumnRenamed("part", "dst_part"), "gram") \
+    met = keys.select("key", "part").distinct()
+    parts = met.withColumnRenamed("part", "src_part").join(met.withColumnRenamed("part", "dst_part"), "key") \
                .where(F.col("src_part") < F.col("dst_part"))
-    return parts.join(prefixes.select("gram", F.col("part").alias("src_part"), F.col("set_key").alias("src"),
-                                      F.col("m").alias("src_m")), ["gram", "src_part"]) \
-                .join(prefixes.select("gram", F.col("part").alias("dst_part"), F.col("set_key").alias("dst"),
-                                      F.col("m").alias("dst_m")), ["gram", "dst_part"]) \
+    return parts.join(keys.select("key", F.col("part").alias("src_part"), F.col("set_key").alias("src"),
+                                      F.col("m").alias("src_m")), ["key", "src_part"]) \
+                .join(keys.select("key", F.col("part").alias("dst_part"), F.col("set_key").alias("dst"),
+                                      F.col("m").alias("dst_m")), ["key", "dst_part"]) \
                 .where(_close_in_size("src_m", "dst_m", num, den)) \
                 .select("src", "dst", "src_part", "dst_part").distinct()
 
@@ -100,32 +173,27 @@ def similar_groups(docs: DataFrame, threshold: float = 0.8, n: int = 5) -> DataF
     num, den = t.numerator, t.denominator
     # The cleaned title is its own column: the gram lambda reads it once per
     # position, and must not re-run the cleaning regexes each time.
-    g = docs.select("content_hash", TX.clean_text("title").alias("_clean")) \
-            .select("content_hash", char_grams(F.col("_clean"), n).alias("grams"))
-    g = g.where(F.size("grams") > 0).withColumn("set_key", F.sha2(F.array_join(F.array_sort("grams"), "\u0001"), 256))
+    g = docs.select("content_hash", TX.clean_text("title").alias("clean")).where(F.char_length("clean") >= n)
+    g = g.withColumn("digest", F.unhex(F.sha2(F.array_join(F.array_sort(char_grams(F.col("clean"), n)), "\u0001"), 256)))
     # Read twice (gram sets, then documents back to their groups): cut once.
     g = cut_lineage(g)
-    # 1. one node per distinct gram set; its label starts as its smallest document
-    sets = g.groupBy("set_key").agg(F.first("grams").alias("grams"), F.min("content_hash").alias("label"),
-                                    F.count(F.lit(1)).alias("docs"))
-    sets = cut_lineage(sets.withColumn("m", F.size("grams")))
-    # 2. global gram order: rarest first, ties by gram
-    occ = sets.select("set_key", "m", F.explode("grams").alias("gram"))
-    freq = occ.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
-    ordered = occ.join(freq, "gram").groupBy("set_key", "m").agg(
-        F.sort_array(F.collect_list(F.struct("freq", "gram"))).alias("_o"))
-    prefix_len = F.col("m") - F.expr(f"cast(({num} * m + {den} - 1) div {den} as int)") + 1
-    prefixes = cut_lineage(ordered.select("set_key", "m", F.explode(F.slice("_o.gram", F.lit(1), prefix_len)).alias("gram")))
-    # 3. links to pivots join most of each group; 4. what is left to compare lies between the parts found so far
-    near_pivots = connected_components(_verified(pivot_pairs(prefixes, num, den), sets, num, den))
-    parted = cut_lineage(_renamed(prefixes.withColumn("part", F.col("set_key")), near_pivots))
-    between = _verified(pairs_between(parted, num, den), sets, num, den)
+    # One node per distinct gram set; its label starts as its smallest document.
+    sets = g.groupBy("digest").agg(F.min("clean").alias("clean"), F.min("content_hash").alias("label"))
+    sets = sets.withColumn("grams", char_grams(F.col("clean"), n)) \
+               .select("digest", "clean", "label", F.size("grams").alias("m"), sketch("grams").alias("sketch"),
+                       F.monotonically_increasing_id().alias("set_key"))
+    sets = cut_lineage(sets)
+    keys = cut_lineage(meeting_keys(sets, num, den, n))
+    # Links to pivots join most of each group; what is left to compare lies between the parts found so far.
+    near_pivots = connected_components(_verified(pivot_pairs(keys, num, den), sets, num, den, n))
+    parted = cut_lineage(_renamed(keys.withColumn("part", F.col("set_key")), near_pivots))
+    between = _verified(pairs_between(parted, num, den), sets, num, den, n)
     wider = connected_components(between.select(F.col("src_part").alias("src"), F.col("dst_part").alias("dst")))
-    # 5. back to documents
-    comp = _renamed(_renamed(sets.select("set_key", "label", F.col("set_key").alias("part")), near_pivots), wider)
+    # Back to documents.
+    comp = _renamed(_renamed(sets.select("digest", "label", F.col("set_key").alias("part")), near_pivots), wider)
     least = comp.groupBy("part").agg(F.min("label").alias("label"))
-    comp = comp.select("set_key", "part").join(least, "part").select("set_key", "label")
-    doc_group = g.select("content_hash", "set_key").join(comp, "set_key")
+    comp = comp.select("digest", "part").join(least, "part").select("digest", "label")
+    doc_group = g.select("content_hash", "digest").join(comp, "digest")
     sizes = doc_group.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return doc_group.join(sizes, "label").where(F.col("size") >= 2) \
                     .select("content_hash", F.col("label").alias("group_id"), F.col("size").cast("long").alias("size"))

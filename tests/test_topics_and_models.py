@@ -81,6 +81,20 @@ def test_pairs_grow_with_the_titles_not_their_square(spark, monkeypatch):
     assert compared[1] < 2.5 * compared[0] < 150 * 150 / 2
 
 
+def test_titles_of_the_same_syllables_are_hardly_compared(spark, monkeypatch):
+    compared = []
+    verify = similarity._verified
+    monkeypatch.setattr(similarity, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+    # Made-up titles for the test: few syllables, so that every gram occurs in many of them.
+    draw = np.random.default_rng(5)
+    word = lambda: "".join(draw.choice(["ka", "lo", "mi", "tu", "sen", "var"], 3))
+    rows = [(f"h{i:04d}", " ".join(word() for _ in range(7))) for i in range(1000)]
+    rows += [("z1", rows[10][1] + "s"), ("z2", rows[20][1][1:])]
+    got = similarity.similar_groups(spark.createDataFrame(rows, "content_hash string, title string")).collect()
+    assert sorted(tuple(r) for r in got) == _brute_groups(rows)
+    assert sum(compared) < 10 * len(rows)
+
+
 def test_similar_groups_on_articles(spark):
     got = similarity.similar_article_groups(spark, FOLDER)
     from newsloom.operators.articles import project_articles, with_fingerprint
