@@ -394,10 +394,12 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     parts = stored(dealt_strips(rows, held).repartition("key").sortWithinPartitions("key")
                    .mapInPandas(lambda batches: _repeats(batches, min_bytes),
                                 "digest binary, `from` int, `to` int, least long"), "repeats")
-    return rows.mapInPandas(places, "id long, version long, start int, digest binary").join(parts, "digest") \
-               .where(F.col("id") > F.col("least")) \
-               .select("id", "version", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")) \
-               .groupBy("id", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = rows.mapInPandas(places, "id long, version long, start int, digest binary").join(parts, "digest") \
+                .where(F.col("id") > F.col("least")) \
+                .select("id", "version", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")) \
+                .groupBy("id", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    # Stored too, so that the places of all strips are gone before whole texts are shuffled.
+    return stored(spans, "repeated-spans")
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 50) -> DataFrame:

@@ -89,3 +89,11 @@ def test_different_texts_under_one_id_lose_their_own_repeats(spark):
     got = R.without_repeats(docs)
     assert got.schema["doc_id"].dataType.simpleString() == "int"
     assert sorted((r.doc_id, bytes(r.kept).decode()) for r in got.collect()) == [(1, shared), (2, ""), (2, own), (2, own)]
+
+
+def test_places_of_strips_are_gone_before_texts_travel(spark):
+    passage = "the same made-up passage, long enough to be found in either of them"
+    docs = spark.createDataFrame([(1, f"one: {passage}"), (2, f"two: {passage}")], "doc_id long, text string")
+    spans = R.repeated_spans(docs)
+    assert "Exchange" not in spans._jdf.queryExecution().executedPlan().toString()
+    assert [(r.id, R.merged([tuple(s) for s in r.spans])) for r in spans.collect()] == [(2, [(3, 5 + len(passage))])]
