@@ -30,6 +30,9 @@ from newsloom.sources import tables
 CATEGORIES = ["business", "entertainment", "general", "health", "science", "sports", "technology"]
 TRAIN_DIGITS = "0123456789abc"
 ROW_ID = ["file_name", "row_in_file"]
+TREES = ["forest", "boosted"]
+#: Training rows of a tree model in one task.
+ROWS_AT_ONCE = 8192
 
 
 def with_features_text(df: DataFrame, title="title", body="description") -> DataFrame:
@@ -85,8 +88,22 @@ def estimator(kind: str, seed: int = 42):
     raise ValueError(f"unknown model kind {kind}")
 
 
+def spread(rows: DataFrame, at_once: int = ROWS_AT_ONCE) -> DataFrame:
+    """The same rows in partitions of about ``at_once`` at most; few rows stay as they are.
+
+    Tree models keep a number for every feature of a row, 32 KB at the default
+    width, and read a whole partition of them in each pass.
+    """
+    pieces = -(-rows.count() // at_once)
+    if rows.rdd.getNumPartitions() >= pieces:
+        return rows
+    # Sorted, because the seeded draws of a forest go by the order of the rows.
+    return rows.repartition(pieces, *ROW_ID).sortWithinPartitions(*ROW_ID)
+
+
 def train(rows: DataFrame, kind: str, seed: int = 42) -> PipelineModel:
-    return Pipeline(stages=feature_stages() + [estimator(kind, seed)]).fit(rows.where("is_train"))
+    chosen = rows.where("is_train")
+    return Pipeline(stages=feature_stages() + [estimator(kind, seed)]).fit(spread(chosen) if kind in TREES else chosen)
 
 
 def predicted_label(classes: list[str], col="prediction"):
