@@ -4,8 +4,8 @@ Texts are split by the tokenizer's pattern, and each distinct piece is encoded
 once per task.  A recursive DuckDB query lays the tokens of each piece out by
 position, joins neighbours with the merge table, contracts the leftmost pair of
 lowest rank in each piece, and repeats until no piece has a pair left.
-Decoding joins ids with the vocabulary and concatenates the bytes in the order
-of their positions, a bounded number of ids at a time.
+Decoding joins the ids that occur with the vocabulary and concatenates the bytes
+in the order of their positions, a bounded number of ids at a time.
 
 A piece has no fixed length: text without spaces is a single one.  The query
 spends a step per merge, so a piece over ``LONG_PIECE`` bytes is contracted by
@@ -64,9 +64,7 @@ CONTRACT = """
     SELECT ids FROM words WHERE done ORDER BY piece
 """
 
-DECODE = """
-    SELECT list(bytes ORDER BY pos) AS parts FROM ids JOIN vocabulary USING (id) GROUP BY text ORDER BY text
-"""
+DECODE = "SELECT id, bytes FROM ids JOIN vocabulary USING (id) ORDER BY id"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -98,10 +96,10 @@ class ByteBPE:
         self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self.db.unregister("given")
 
-    def _lists(self, query: str, view: str, rows: pa.Table) -> pa.ListArray:
-        """The single list column that ``query`` returns over ``rows``, known to it as ``view``."""
+    def _rows(self, query: str, view: str, rows: pa.Table) -> pa.Table:
+        """What ``query`` returns over ``rows``, known to it as ``view``."""
         self.db.register(view, rows)
-        found = self.db.sql(query).to_arrow_table().column(0).combine_chunks()
+        found = self.db.sql(query).to_arrow_table()
         self.db.unregister(view)
         return found
 
@@ -111,8 +109,9 @@ class ByteBPE:
         ends = np.cumsum(sizes)
         piece = np.repeat(np.arange(len(pieces), dtype=np.int32), sizes)
         pos = np.arange(len(piece)) - (ends - sizes)[piece]
-        ids = self._lists(CONTRACT, "pieces", pa.table(
+        ids = self._rows(CONTRACT, "pieces", pa.table(
             {"piece": piece, "pos": pos.astype(np.int32), "id": self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]}))
+        ids = ids.column("ids").combine_chunks()
         return _cut(ids.values.to_numpy(zero_copy_only=False).astype("<i4").tobytes(), ids.offsets.to_numpy() * 4)
 
     def _contract_long(self, piece: bytes) -> bytes:
@@ -186,18 +185,17 @@ class ByteBPE:
         return [b"".join(parts) for parts in found]
 
     def _decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-        sizes = np.diff(offsets)
-        text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        rows = pa.table({"text": text, "pos": np.arange(len(text)), "id": ids[offsets[0]:offsets[-1]]})
-        parts = self._lists(DECODE, "ids", rows)
-        if len(parts.values) != len(text):
+        ids = ids[offsets[0]:offsets[-1]]
+        # Each id that occurs is joined once; its bytes are then laid out wherever it stands.
+        occurring = np.unique(ids)
+        found = self._rows(DECODE, "ids", pa.table({"id": occurring}))
+        if len(found) != len(occurring):
             raise ValueError("an id is not in the vocabulary")
+        parts = found.column("bytes").combine_chunks().cast(pa.large_binary()).take(pa.array(np.searchsorted(occurring, ids)))
         # The bytes of all tokens lie in one buffer, in order.
-        values = parts.values.cast(pa.large_binary())
-        starts, data = values.buffers()[1:]
-        edges = np.frombuffer(starts, np.int64)[values.offset + parts.offsets.to_numpy()]
-        texts = iter(_cut(data, edges))
-        return [next(texts).to_pybytes() if n else b"" for n in sizes]
+        starts, data = parts.buffers()[1:]
+        edges = np.frombuffer(starts, np.int64)[parts.offset + offsets - offsets[0]]
+        return [part.to_pybytes() if part else b"" for part in _cut(data, edges)]
 
 
 def _cut(joined, offsets: np.ndarray) -> list:

@@ -48,6 +48,16 @@ def test_decoding_has_no_limit_on_ids():
         assert bpe.decode(ids, offsets) == [ids[a:b].astype(np.uint8).tobytes() for a, b in zip(offsets, offsets[1:])]
 
 
+def test_decoding_joins_each_id_once(monkeypatch):
+    bpe, joined = B.ByteBPE({bytes([i]): i for i in range(256)}), []
+    monkeypatch.setattr(bpe, "_rows", lambda query, view, rows, ask=bpe._rows: joined.append(len(rows)) or ask(query, view, rows))
+    ids = np.arange(6_000, dtype=np.int32) % 3 + 97
+    assert bpe.decode(ids, np.array([0, 1, 1, 6_000])) == [b"a", b"", b"bca" * 1_999 + b"bc"]
+    assert joined == [3]
+    with pytest.raises(ValueError):
+        bpe.decode(np.array([97, 256], np.int32), np.array([0, 2]))
+
+
 def test_long_pieces_follow_the_same_rule(ranks, monkeypatch):
     rnd = random.Random(6)
     pieces = [bytes(rnd.choice(b"abcehinorst") for _ in range(n)) for n in range(2, 120)] + [b"a" * n for n in range(2, 40)]
