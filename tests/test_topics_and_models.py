@@ -95,6 +95,18 @@ def test_titles_of_the_same_syllables_are_hardly_compared(spark, monkeypatch):
     assert sum(compared) < 10 * len(rows)
 
 
+def test_keys_of_a_single_title_stay_behind(spark):
+    # Made-up titles for the test: random letters share nothing, but one of them comes back with its end cut off.
+    draw = np.random.default_rng(3)
+    titles = ["".join(draw.choice(list("abcdefghijklmnopqrstuvwxyz "), 60)).strip() for _ in range(400)]
+    titles.append(titles[7][:-3])
+    rows = [(i, t, len({t[j:j + 5] for j in range(len(t) - 4)}), 0) for i, t in enumerate(titles)]
+    keys = similarity.shared_keys(spark.createDataFrame(rows, "set_key long, clean string, m int, sketch long"), 4, 5, 5).toPandas()
+    full = keys[~keys.crowded]
+    assert set(full.key[full.set_key == 7]) & set(full.key[full.set_key == 400])
+    assert len(keys) < 2 * len(titles)
+
+
 def test_similar_groups_on_articles(spark):
     got = similarity.similar_article_groups(spark, FOLDER)
     from newsloom.operators.articles import project_articles, with_fingerprint
