@@ -4,7 +4,7 @@ Training data are headline-API rows of the merged batches: their request
 category is the label, their title and description the text.  Rows whose
 fingerprint (MD5 of title then url) ends in hex ``0``-``c`` train, ``d``-``f``
 test, so the split is stable across runs and machines.  Features are hashed
-term counts with IDF weights; models are MLlib estimators trained on the
+term counts with IDF weights; models are estimators trained on the
 cluster.  Held-out rows are scored once, and every figure comes from that.
 """
 
@@ -13,8 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression, OneVsRest,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest, RandomForestClassifier
 from pyspark.ml.feature import HashingTF, IDF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from newsloom.functions import text as TX
 from newsloom.functions.fingerprint import title_link_hash
 from newsloom.functions.keywords import with_news_type
 from newsloom.operators.articles import project_articles
+from newsloom.operators.boosting import BoostedTrees
 from newsloom.session import work_dir
 from newsloom.sources import tables
 
@@ -30,8 +30,7 @@ from newsloom.sources import tables
 CATEGORIES = ["business", "entertainment", "general", "health", "science", "sports", "technology"]
 TRAIN_DIGITS = "0123456789abc"
 ROW_ID = ["file_name", "row_in_file"]
-TREES = ["forest", "boosted"]
-#: Training rows of a tree model in one task.
+#: Training rows of a forest in one task.
 ROWS_AT_ONCE = 8192
 
 
@@ -84,14 +83,14 @@ def estimator(kind: str, seed: int = 42):
         # about half the iterations (each one is a pass over the rows).
         return OneVsRest(classifier=LinearSVC(maxIter=100, regParam=0.01, tol=1e-4), parallelism=4)
     if kind == "boosted":
-        return OneVsRest(classifier=GBTClassifier(maxIter=30, maxDepth=5, seed=seed), parallelism=4)
+        return BoostedTrees(trees=30, depth=5)
     raise ValueError(f"unknown model kind {kind}")
 
 
 def spread(rows: DataFrame, at_once: int = ROWS_AT_ONCE) -> DataFrame:
     """The same rows in partitions of about ``at_once`` at most; few rows stay as they are.
 
-    Tree models keep a number for every feature of a row, 32 KB at the default
+    Forests keep a number for every feature of a row, 32 KB at the default
     width, and read a whole partition of them in each pass.
     """
     pieces = -(-rows.count() // at_once)
@@ -103,7 +102,7 @@ def spread(rows: DataFrame, at_once: int = ROWS_AT_ONCE) -> DataFrame:
 
 def train(rows: DataFrame, kind: str, seed: int = 42) -> PipelineModel:
     chosen = rows.where("is_train")
-    return Pipeline(stages=feature_stages() + [estimator(kind, seed)]).fit(spread(chosen) if kind in TREES else chosen)
+    return Pipeline(stages=feature_stages() + [estimator(kind, seed)]).fit(spread(chosen) if kind == "forest" else chosen)
 
 
 def predicted_label(classes: list[str], col="prediction"):
