@@ -84,11 +84,16 @@ def nodes_of(splits: np.ndarray, rows: int, row: np.ndarray, mark: np.ndarray, l
     ``k`` to ``2k + 2``; others lead to ``2k + 1``, and none leads on from a leaf.
     """
     node = np.zeros((len(splits), rows), np.int64)
-    for _ in range(levels):
-        for at, (begin, end) in zip(node, splits.transpose(0, 2, 1)):
-            of_mark = at[row]
+    for at, (begin, end) in zip(node, splits.transpose(0, 2, 1)):
+        # Few marks matter to a tree.
+        asked = np.zeros(max(int(mark.max(initial=0)) + 1, int(end.max())), bool)
+        for a, b in zip(begin, end):
+            asked[a:b] = True
+        its_row, its_mark = row[asked[mark]], mark[asked[mark]]
+        for _ in range(levels):
+            of_mark = at[its_row]
             right = np.zeros(rows, bool)
-            right[row[(begin[of_mark] <= mark) & (mark < end[of_mark])]] = True
+            right[its_row[(begin[of_mark] <= its_mark) & (its_mark < end[of_mark])]] = True
             at[:] = np.where(begin[at] < end[at], 2 * at + 1 + right, at)
     return node
 
